@@ -1,0 +1,6 @@
+"""Reference SQL statements, by query name, for checking the jobs.
+
+Each statement is written in DuckDB's dialect over the landed tables
+registered as views under their own names; it states what the job of the
+same name returns.  The statements live beside the code of their query.
+"""
