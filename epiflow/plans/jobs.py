@@ -2,29 +2,69 @@
 
 Every job takes ``(spark, base_dir)``, where ``base_dir`` holds the landed
 Parquet tables (``notification_lines``, ``weather_lines``, ...).  Jobs that
-must write (history files, the model, the predictions store) write under the
-session's shared checkpoint folder, see ``epiflow.workspace``.
+must write (history files, the training file, the model, the predictions
+store, stream checkpoints) write under the session's shared checkpoint
+folder, see ``epiflow.workspace``.  Jobs with a parameter (a year, a day, a
+seed) use the module constants below; the operators they call take the
+parameter as an argument.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import uuid
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from epiflow.operators import curated, notifications, weather
+from epiflow.operators import curated, forecast, model, notifications, profiling, serving, store, training, weather
 from epiflow.plans import panel
+from epiflow.sources import catalog, landing
 from epiflow.sources.lines import (
     CURATED_FEATURE_LINES,
     CURATED_LABEL_LINES,
+    FORECAST_DOCS,
+    MUNICIPALITY_LINES,
     NOTIFICATION_LINES,
+    STATION_LINES,
+    STORED_PREDICTIONS,
     WEATHER_LINES,
     read_table,
 )
+from epiflow.streaming import forecasts as fstream
+from epiflow.workspace import dataset_dir, path_exists, shared_dir
+
+# The year shown by the dashboard's year-dependent views.
+HISTORY_YEAR = 2015
+# The prediction day served by the day-dependent views and merged by the upsert job.
+PREDICTION_DAY = dt.date(2017, 7, 2)
+# Seed of the train/test assignment.
+SPLIT_SEED = 42
+# Lines shown by the preview.
+PREVIEW_LINES = 5
+# Catalog database of the predictions store.
+PREDICTIONS_DATABASE = "epiflow_predictions"
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
+def _features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _t(spark, base_dir, CURATED_FEATURE_LINES)
+
+
+def _labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _t(spark, base_dir, CURATED_LABEL_LINES)
+
+
+def _run_dir(spark: SparkSession, base_dir: str, kind: str) -> str:
+    """A fresh folder for one run of a job that keeps state (store, checkpoints)."""
+    return dataset_dir(spark, base_dir, "runs", f"{kind}-{uuid.uuid4().hex[:12]}")
+
+
 # --- weather and notifications -------------------------------------------------
 
 
@@ -60,22 +100,293 @@ def surveillance_panel_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def curated_zip_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return curated.curated_zip(_t(spark, base_dir, CURATED_FEATURE_LINES), _t(spark, base_dir, CURATED_LABEL_LINES))
+    return curated.curated_zip(_features(spark, base_dir), _labels(spark, base_dir))
 
 
 def curated_panel_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return curated.curated_panel(_t(spark, base_dir, CURATED_FEATURE_LINES), _t(spark, base_dir, CURATED_LABEL_LINES))
+    return curated.curated_panel(_features(spark, base_dir), _labels(spark, base_dir))
 
 
 def complete_cases_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return curated.complete_cases(_t(spark, base_dir, CURATED_FEATURE_LINES), _t(spark, base_dir, CURATED_LABEL_LINES))
+    return curated.complete_cases(_features(spark, base_dir), _labels(spark, base_dir))
+
+
+def case_timeline_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.case_timeline(_features(spark, base_dir), _labels(spark, base_dir))
+
+
+# --- profiling of the curated feature file ----------------------------------------
+
+
+def table_shape_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.table_shape(_features(spark, base_dir))
+
+
+def missing_by_column_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.missing_by_column(_features(spark, base_dir))
+
+
+def missing_total_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.missing_total(_features(spark, base_dir))
+
+
+def describe_numeric_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.describe_numeric(_features(spark, base_dir))
+
+
+def approx_describe_numeric_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.describe_numeric(_features(spark, base_dir), approximate=True)
+
+
+def row_completeness_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.row_completeness(_features(spark, base_dir))
+
+
+def min_row_completeness_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.min_row_completeness(_features(spark, base_dir))
+
+
+def completeness_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.completeness_distribution(_features(spark, base_dir))
+
+
+def drop_sparse_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.drop_sparse_rows(_features(spark, base_dir))
+
+
+def infer_curated_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.infer_schema(_features(spark, base_dir))
+
+
+def preview_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.preview_rows(_features(spark, base_dir), PREVIEW_LINES)
+
+
+def one_hot_discovered_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.one_hot_discovered(_features(spark, base_dir))
+
+
+def impute_mean_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.impute_mean(_features(spark, base_dir))
+
+
+# --- history, catalog and serving -----------------------------------------------
 
 
 def history_rows_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """The unified history's rows, computed from the landed tables."""
     return panel.history_rows(
-        _t(spark, base_dir, CURATED_FEATURE_LINES),
-        _t(spark, base_dir, CURATED_LABEL_LINES),
+        _features(spark, base_dir),
+        _labels(spark, base_dir),
         _t(spark, base_dir, WEATHER_LINES),
         _t(spark, base_dir, NOTIFICATION_LINES),
     )
+
+
+def history_dir(spark: SparkSession, base_dir: str) -> str:
+    return dataset_dir(spark, base_dir, "history")
+
+
+def publish_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the history as headerless CSV and (re)create ``dengue_history`` over it."""
+    path = history_dir(spark, base_dir)
+    catalog.write_csv_overwrite(history_rows_of(spark, base_dir), path)
+    return catalog.register_csv_table(spark, catalog.HISTORY_TABLE, path, catalog.HISTORY_SCHEMA)
+
+
+def unified_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return publish_history(spark, base_dir)
+
+
+def history_text_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history files read through the all-text table definition."""
+    path = history_dir(spark, base_dir)
+    if not path_exists(spark, path):
+        publish_history(spark, base_dir)
+    return catalog.register_csv_table(spark, catalog.HISTORY_TABLE, path, catalog.HISTORY_SCHEMA, all_text=True)
+
+
+def history_ordered_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return serving.history_ordered(history_rows_of(spark, base_dir))
+
+
+def history_for_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return serving.history_for_year(history_rows_of(spark, base_dir), HISTORY_YEAR)
+
+
+def city_week_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return serving.city_week_series(history_rows_of(spark, base_dir), HISTORY_YEAR)
+
+
+def year_range_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return serving.year_range(history_rows_of(spark, base_dir))
+
+
+def distinct_years_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return serving.distinct_years(history_rows_of(spark, base_dir))
+
+
+def cities_in_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return serving.cities_in_year(history_rows_of(spark, base_dir), HISTORY_YEAR)
+
+
+# --- training matrix and model ---------------------------------------------------
+
+
+def training_matrix_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.training_matrix(history_rows_of(spark, base_dir))
+
+
+def training_file_dir(spark: SparkSession, base_dir: str) -> str:
+    return dataset_dir(spark, base_dir, "training_matrix")
+
+
+def training_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the matrix, write it as headerless CSV, and return its rows."""
+    path = training_file_dir(spark, base_dir)
+    catalog.write_csv_overwrite(training_matrix_of(spark, base_dir), path)
+    return spark.read.schema(training.MATRIX_SCHEMA).options(mode="FAILFAST", header=False).csv(path)
+
+
+def strict_training_read_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read the written training file with a strict schema; a bad value fails the job."""
+    path = training_file_dir(spark, base_dir)
+    if not path_exists(spark, path):
+        catalog.write_csv_overwrite(training_matrix_of(spark, base_dir), path)
+    return spark.read.schema(training.MATRIX_SCHEMA).options(mode="FAILFAST", header=False).csv(path)
+
+
+def feature_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.feature_vectors(training_matrix_of(spark, base_dir))
+
+
+def holdout_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return training.holdout_split(training_matrix_of(spark, base_dir), SPLIT_SEED)
+
+
+def model_dir(spark: SparkSession, base_dir: str) -> str:
+    return dataset_dir(spark, base_dir, "case_model")
+
+
+def evaluate_and_refit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.evaluate_and_refit(training_matrix_of(spark, base_dir), model_dir(spark, base_dir), SPLIT_SEED)
+
+
+def saved_case_model(spark: SparkSession, base_dir: str) -> PipelineModel:
+    """The model saved by ``evaluate_and_refit_job``, trained first when absent."""
+    path = model_dir(spark, base_dir)
+    if not path_exists(spark, path):
+        evaluate_and_refit_job(spark, base_dir)
+    return model.load_model(path)
+
+
+def fit_case_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = model.fit_case_model(training_matrix_of(spark, base_dir))
+    model.save_model(m, dataset_dir(spark, base_dir, "case_model_full_fit"))
+    return model.describe_trees(spark, m)
+
+
+def score_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = saved_case_model(spark, base_dir)
+    matrix = training_matrix_of(spark, base_dir)
+    return model.score(m, matrix).select(*matrix.columns, "prediction")
+
+
+# --- forecasts and predictions ------------------------------------------------------
+
+
+def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _t(spark, base_dir, FORECAST_DOCS)
+
+
+def forecast_days_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecast_days(_docs(spark, base_dir))
+
+
+def forecast_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecast_quarantine(_docs(spark, base_dir))
+
+
+def forecast_rollup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecast_rollup(_docs(spark, base_dir))
+
+
+def forecast_batch_predictions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = saved_case_model(spark, base_dir)
+    scored = fstream.score_features(m, forecast.forecast_features(_docs(spark, base_dir)))
+    return scored.select("doc_id", "city", "polled_at", "num_cases")
+
+
+def stream_forecast_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the forecast table's documents into feature rows and read them back."""
+    run = _run_dir(spark, base_dir, "features")
+    docs = fstream.forecast_stream(spark, base_dir, glob=f"{FORECAST_DOCS}.parquet")
+    out, bad = os.path.join(run, "features"), os.path.join(run, "quarantine")
+    fstream.start_feature_stream(docs, out, bad, os.path.join(run, "checkpoint"))
+    return spark.read.parquet(out).select("doc_id", "city", "polled_at", *training.FEATURE_COLUMNS)
+
+
+def new_prediction_store(spark: SparkSession, base_dir: str, run: str) -> str:
+    """Create a predictions store for one run and load the stored predictions into it."""
+    shared_dir(spark)
+    table = "predictions_" + os.path.basename(run).replace("-", "_")
+    name = store.create_prediction_store(
+        spark, PREDICTIONS_DATABASE, table, os.path.join(run, "store"), dataset_dir(spark, base_dir, "catalog")
+    )
+    store.seed_store(spark, name, _t(spark, base_dir, STORED_PREDICTIONS))
+    return name
+
+
+def prediction_store_setup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Set the store up, load it, and set it up again: the second setup changes nothing."""
+    run = _run_dir(spark, base_dir, "store")
+    name = new_prediction_store(spark, base_dir, run)
+    table = name.split(".", 1)[1]
+    store.create_prediction_store(
+        spark, PREDICTIONS_DATABASE, table, os.path.join(run, "store"), dataset_dir(spark, base_dir, "catalog")
+    )
+    return store.read_store(spark, name)
+
+
+def upsert_predictions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge one day's scored forecasts into a store holding the stored predictions."""
+    run = _run_dir(spark, base_dir, "upsert")
+    name = new_prediction_store(spark, base_dir, run)
+    m = saved_case_model(spark, base_dir)
+    feats = forecast.forecast_features(_docs(spark, base_dir)).filter(F.to_date("polled_at") == F.lit(PREDICTION_DAY))
+    rows = store.scored_to_store_rows(fstream.score_features(m, feats))
+    store.upsert_predictions(spark, name, rows)
+    return store.read_store(spark, name)
+
+
+def live_prediction_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the forecast table through the model into a fresh store; return the store."""
+    run = _run_dir(spark, base_dir, "live")
+    name = new_prediction_store(spark, base_dir, run)
+    m = saved_case_model(spark, base_dir)
+    docs = fstream.forecast_stream(spark, base_dir, glob=f"{FORECAST_DOCS}.parquet")
+    fstream.start_prediction_stream(docs, m, name, os.path.join(run, "quarantine"), os.path.join(run, "checkpoint"))
+    return store.read_store(spark, name)
+
+
+def predictions_for_day_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return serving.predictions_for_day(_t(spark, base_dir, STORED_PREDICTIONS), PREDICTION_DAY)
+
+
+def live_prediction_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return serving.live_prediction_feed(_t(spark, base_dir, STORED_PREDICTIONS), PREDICTION_DAY)
+
+
+# --- raw zone --------------------------------------------------------------------------
+
+
+def land_raw_zone_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    curated_lines = landing.paste_lines(_features(spark, base_dir), _labels(spark, base_dir), "curated.csv")
+    datasets = {
+        "notifications": _t(spark, base_dir, NOTIFICATION_LINES),
+        "weather": _t(spark, base_dir, WEATHER_LINES),
+        "stations": _t(spark, base_dir, STATION_LINES),
+        "municipalities": _t(spark, base_dir, MUNICIPALITY_LINES),
+        "curated": curated_lines,
+    }
+    return landing.land_raw_zone(spark, datasets, dataset_dir(spark, base_dir, "raw"))
