@@ -132,3 +132,72 @@ def complete_cases(feature_lines: DataFrame, label_lines: DataFrame) -> DataFram
         & F.col("week_start_date").isNotNull()
         & F.col("total_cases").isNotNull()
     )
+
+
+# Reference SQL (DuckDB dialect) over ``curated_feature_lines`` and ``curated_label_lines``.
+_PAIRS_SQL = """
+  SELECT coalesce(f.line_no, l.line_no) AS line_no, f.line AS feature_line, l.line AS label_line
+  FROM (SELECT line_no, line FROM curated_feature_lines WHERE line_no > 1) f
+  {join} JOIN (SELECT line_no, line FROM curated_label_lines WHERE line_no > 1) l ON f.line_no = l.line_no
+"""
+
+CURATED_ZIP_SQL = r"""
+SELECT line_no, feature_line, label_line,
+       feature_line || ',' || label_line AS joined,
+       CASE WHEN feature_line IS NOT NULL AND label_line IS NOT NULL
+                 AND fy IS NOT NULL AND fw IS NOT NULL AND ly IS NOT NULL AND lw IS NOT NULL
+            THEN coalesce(ff[1] = lf[1], false) AND fy = ly AND fw = lw END AS key_match
+FROM (
+  SELECT *,
+    CASE WHEN regexp_matches(ff[2], '^[+-]?[0-9]+$') THEN TRY_CAST(ff[2] AS INTEGER) END AS fy,
+    CASE WHEN regexp_matches(ff[3], '^[+-]?[0-9]+$') THEN TRY_CAST(ff[3] AS INTEGER) END AS fw,
+    CASE WHEN regexp_matches(lf[2], '^[+-]?[0-9]+$') THEN TRY_CAST(lf[2] AS INTEGER) END AS ly,
+    CASE WHEN regexp_matches(lf[3], '^[+-]?[0-9]+$') THEN TRY_CAST(lf[3] AS INTEGER) END AS lw
+  FROM (SELECT *, string_split(feature_line, ',') AS ff, string_split(label_line, ',') AS lf
+        FROM (""" + _PAIRS_SQL.format(join="FULL OUTER") + """))
+)
+"""
+
+_NUM_OR_NAN = r"""CASE WHEN {v} = 'NaN' THEN CAST('NaN' AS DOUBLE)
+     WHEN regexp_matches({v}, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST({v} AS DOUBLE) END"""
+
+CURATED_PANEL_SQL = (
+    r"""
+SELECT CASE code WHEN 'sj' THEN 'San Juan' WHEN 'iq' THEN 'Iquitos' END AS city,
+       year, wkofyear, avg_temp_K, dew_pt_temp_K, max_temp_K, min_temp_K, rel_hum_pct, avg_temp_C, num_cases
+FROM (
+  SELECT ff[1] AS code,
+    CASE WHEN regexp_matches(ff[2], '^[+-]?[0-9]+$') THEN TRY_CAST(ff[2] AS INTEGER) END AS year,
+    CASE WHEN regexp_matches(ff[3], '^[+-]?[0-9]+$') THEN TRY_CAST(ff[3] AS INTEGER) END AS wkofyear,
+    """
+    + _NUM_OR_NAN.format(v="ff[11]") + " AS avg_temp_K,\n"
+    + _NUM_OR_NAN.format(v="ff[12]") + " AS dew_pt_temp_K,\n"
+    + _NUM_OR_NAN.format(v="ff[13]") + " AS max_temp_K,\n"
+    + _NUM_OR_NAN.format(v="ff[14]") + " AS min_temp_K,\n"
+    + _NUM_OR_NAN.format(v="ff[16]") + " AS rel_hum_pct,\n"
+    + _NUM_OR_NAN.format(v="ff[20]") + " AS avg_temp_C,\n"
+    + r"""    CASE WHEN regexp_matches(lf[4], '^[+-]?[0-9]+$') THEN TRY_CAST(lf[4] AS BIGINT) END AS num_cases
+  FROM (SELECT string_split(feature_line, ',') AS ff, string_split(label_line, ',') AS lf
+        FROM (""" + _PAIRS_SQL.format(join="INNER") + """))
+)
+WHERE code IS NOT NULL AND code <> '' AND year IS NOT NULL AND wkofyear IS NOT NULL
+  AND avg_temp_K IS NOT NULL AND dew_pt_temp_K IS NOT NULL AND max_temp_K IS NOT NULL
+  AND min_temp_K IS NOT NULL AND rel_hum_pct IS NOT NULL AND avg_temp_C IS NOT NULL AND num_cases IS NOT NULL
+"""
+)
+
+COMPLETE_CASES_SQL = r"""
+SELECT line_no, city, year, weekofyear, week_start_date, total_cases FROM (
+  SELECT line_no, ff[1] AS city,
+    CASE WHEN regexp_matches(ff[2], '^[+-]?[0-9]+$') THEN TRY_CAST(ff[2] AS INTEGER) END AS year,
+    CASE WHEN regexp_matches(ff[3], '^[+-]?[0-9]+$') THEN TRY_CAST(ff[3] AS INTEGER) END AS weekofyear,
+    CASE WHEN regexp_matches(ff[4], '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+         THEN CAST(try_strptime(ff[4], '%Y-%m-%d') AS DATE) END AS week_start_date,
+    CASE WHEN regexp_matches(lf[4], '^[+-]?[0-9]+$') THEN TRY_CAST(lf[4] AS BIGINT) END AS total_cases
+  FROM (SELECT line_no, string_split(feature_line, ',') AS ff, string_split(label_line, ',') AS lf
+        FROM (""" + _PAIRS_SQL.format(join="INNER") + r"""))
+  WHERE len(ff) = 24 AND len(lf) = 4
+    AND len(list_filter(list_concat(ff, lf), lambda x: x IS NULL OR x = '' OR x = 'NaN')) = 0
+)
+WHERE year IS NOT NULL AND weekofyear IS NOT NULL AND week_start_date IS NOT NULL AND total_cases IS NOT NULL
+"""

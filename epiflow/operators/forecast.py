@@ -136,3 +136,59 @@ def forecast_features(docs: DataFrame) -> DataFrame:
     """
     a = accepted(docs)
     return a.select("doc_id", "city", "polled_at", *city_indicators(F.col("city")), *rollup_measures(F.col("days")))
+
+
+# Reference SQL (DuckDB dialect) over ``forecast_docs``: each document with its
+# typed list of days (NULL when unreadable) and its rejection reason.
+_DOCS_SQL = """
+SELECT doc_id, city, polled_at, days,
+  CASE WHEN days IS NULL THEN 'unreadable'
+       WHEN len(days) < 2 THEN 'no_future_day'
+       WHEN len(list_filter(days[2:], lambda d: d.tmax IS NULL OR d.tmin IS NULL OR d.dew IS NULL OR d.hum IS NULL)) > 0
+            THEN 'missing_field'
+       WHEN city NOT IN ('San Juan', 'Iquitos', 'Rio de Janeiro', 'Brasilia', 'Sao Paulo', 'Salvador')
+            THEN 'unknown_city'
+  END AS reason
+FROM (
+  SELECT doc_id, city, polled_at,
+    CASE WHEN json_type(jb, '$.daily.data') = 'ARRAY' THEN
+      list_transform(CAST(json_extract(jb, '$.daily.data') AS JSON[]), lambda e: {
+        'tmax': TRY_CAST(json_extract_string(e, '$.temperatureMax') AS DOUBLE),
+        'tmin': TRY_CAST(json_extract_string(e, '$.temperatureMin') AS DOUBLE),
+        'dew': TRY_CAST(json_extract_string(e, '$.dewPoint') AS DOUBLE),
+        'hum': TRY_CAST(json_extract_string(e, '$.humidity') AS DOUBLE)})
+    END AS days
+  FROM (SELECT doc_id, city, polled_at, CASE WHEN json_valid(body) THEN body END AS jb FROM forecast_docs)
+)
+"""
+
+FORECAST_QUARANTINE_SQL = f"SELECT doc_id, city, reason FROM ({_DOCS_SQL}) WHERE reason IS NOT NULL"
+
+FORECAST_DAYS_SQL = f"""
+SELECT doc_id, CAST(i - 1 AS INTEGER) AS day_index, days[i].tmax AS temperature_max, days[i].tmin AS temperature_min,
+       days[i].dew AS dew_point, days[i].hum AS humidity
+FROM (SELECT doc_id, days, unnest(range(1, len(days) + 1)) AS i FROM ({_DOCS_SQL}) WHERE days IS NOT NULL)
+"""
+
+_ROLLUP_COLUMNS = """
+  list_avg(list_concat(list_transform(days[2:], lambda d: d.tmax), list_transform(days[2:], lambda d: d.tmin))) + 273.15
+      AS avg_temp_K,
+  list_avg(list_transform(days[2:], lambda d: d.dew)) + 273.15 AS dew_pt_temp_K,
+  list_max(list_transform(days[2:], lambda d: d.tmax)) + 273.15 AS max_temp_K,
+  list_min(list_transform(days[2:], lambda d: d.tmin)) + 273.15 AS min_temp_K,
+  list_avg(list_transform(days[2:], lambda d: d.hum)) * 100 AS rel_hum_pct,
+  list_avg(list_concat(list_transform(days[2:], lambda d: d.tmax), list_transform(days[2:], lambda d: d.tmin))) AS avg_temp_C
+"""
+
+FORECAST_ROLLUP_SQL = f"""
+SELECT doc_id, city, polled_at, {_ROLLUP_COLUMNS}
+FROM ({_DOCS_SQL}) WHERE reason IS NULL
+"""
+
+STREAM_FORECAST_FEATURES_SQL = f"""
+SELECT doc_id, city, polled_at,
+  CAST(city = 'San Juan' AS INTEGER) AS city_San_Juan, CAST(city = 'Iquitos' AS INTEGER) AS city_Iquitos,
+  CAST(city = 'Rio de Janeiro' AS INTEGER) AS city_Rio_de_Janeiro, CAST(city = 'Brasilia' AS INTEGER) AS city_Brasilia,
+  CAST(city = 'Sao Paulo' AS INTEGER) AS city_Sao_Paulo, {_ROLLUP_COLUMNS}
+FROM ({_DOCS_SQL}) WHERE reason IS NULL
+"""

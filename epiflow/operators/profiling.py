@@ -25,7 +25,7 @@ from epiflow.functions.parsing import (
     parse_double,
     parse_int,
 )
-from epiflow.operators.curated import complete_cases
+from epiflow.operators.curated import COMPLETE_CASES_SQL, complete_cases
 from epiflow.operators.ordering import with_position
 from epiflow.sources.lines import data_lines, header_names, with_fields
 
@@ -270,3 +270,116 @@ def case_timeline(feature_lines: DataFrame, label_lines: DataFrame) -> DataFrame
     cc = complete_cases(feature_lines, label_lines)
     ordered = with_position(cc, ["city", "week_start_date", "line_no"])
     return ordered.select("pos", "city", "week_start_date", "total_cases")
+
+
+# Reference SQL (DuckDB dialect) over ``curated_feature_lines``: the frame as
+# one row per (line, column position), absent fields included.
+_CELLS_SQL = """
+  SELECT d.line_no, p.i AS position, h.names[p.i + 1] AS column_name, d.f[p.i + 1] AS v
+  FROM (SELECT line_no, string_split(line, ',') AS f FROM curated_feature_lines WHERE line_no > 1) d
+  CROSS JOIN (SELECT string_split(line, ',') AS names FROM curated_feature_lines WHERE line_no = 1) h
+  CROSS JOIN (SELECT unnest(range(0, (SELECT len(string_split(line, ',')) FROM curated_feature_lines
+                                       WHERE line_no = 1))) AS i) p
+"""
+
+TABLE_SHAPE_SQL = """
+SELECT CAST(count(*) FILTER (WHERE line_no > 1) AS BIGINT) AS n_rows,
+       CAST(max(CASE WHEN line_no = 1 THEN len(string_split(line, ',')) END) AS INTEGER) AS n_cols
+FROM curated_feature_lines
+"""
+
+MISSING_BY_COLUMN_SQL = f"""
+SELECT column_name, CAST(count(*) FILTER (WHERE v IS NULL OR v = '' OR v = 'NaN') AS BIGINT) AS n_missing
+FROM ({_CELLS_SQL}) GROUP BY position, column_name
+"""
+
+MISSING_TOTAL_SQL = f"""
+SELECT CAST(coalesce(sum(n_missing), 0) AS BIGINT) AS n_missing FROM ({MISSING_BY_COLUMN_SQL})
+"""
+
+ROW_COMPLETENESS_SQL = f"""
+SELECT line_no, CAST(count(*) FILTER (WHERE NOT (v IS NULL OR v = '' OR v = 'NaN')) AS INTEGER) AS n_present
+FROM ({_CELLS_SQL}) GROUP BY line_no
+"""
+
+MIN_ROW_COMPLETENESS_SQL = f"SELECT CAST(min(n_present) AS INTEGER) AS min_present FROM ({ROW_COMPLETENESS_SQL})"
+
+COMPLETENESS_DISTRIBUTION_SQL = f"""
+SELECT n_present, CAST(count(*) AS BIGINT) AS n_rows FROM ({ROW_COMPLETENESS_SQL}) GROUP BY n_present
+"""
+
+DROP_SPARSE_ROWS_SQL = f"SELECT line_no, n_present FROM ({ROW_COMPLETENESS_SQL}) WHERE n_present > 8"
+
+DESCRIBE_NUMERIC_SQL = (
+    r"""
+SELECT column_name, CAST(count(x) AS BIGINT) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max
+FROM (
+  SELECT position, column_name,
+    CASE WHEN NOT (v IS NULL OR v = '' OR v = 'NaN') THEN
+      CASE WHEN regexp_matches(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(v AS DOUBLE) END END AS x,
+    (NOT (v IS NULL OR v = '' OR v = 'NaN')) AND NOT regexp_matches(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AS bad
+  FROM ("""
+    + _CELLS_SQL
+    + """)
+)
+GROUP BY position, column_name
+HAVING count(*) FILTER (WHERE bad) = 0
+"""
+)
+
+INFER_CURATED_SCHEMA_SQL = (
+    r"""
+SELECT CAST(position AS INTEGER) AS position, column_name,
+  CASE WHEN count(*) FILTER (WHERE has) = 0 THEN 'string'
+       WHEN count(*) FILTER (WHERE has AND NOT (regexp_matches(v, '^[+-]?[0-9]+$')
+                                                AND TRY_CAST(v AS INTEGER) IS NOT NULL)) = 0 THEN 'int'
+       WHEN count(*) FILTER (WHERE has AND NOT (regexp_matches(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+                                                OR v = 'NaN')) = 0 THEN 'double'
+       WHEN count(*) FILTER (WHERE has AND NOT (regexp_matches(v, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                                                AND try_strptime(v, '%Y-%m-%d') IS NOT NULL)) = 0 THEN 'date'
+       ELSE 'string' END AS inferred_type
+FROM (SELECT *, v IS NOT NULL AND v <> '' AS has FROM ("""
+    + _CELLS_SQL
+    + """))
+GROUP BY position, column_name
+"""
+)
+
+PREVIEW_ROWS_SQL = """
+SELECT line_no, line FROM curated_feature_lines WHERE line_no > 1 ORDER BY line_no LIMIT 5
+"""
+
+CASE_TIMELINE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY city, week_start_date, line_no) AS BIGINT) AS pos,
+       city, week_start_date, total_cases
+FROM ({COMPLETE_CASES_SQL})
+"""
+
+_MEASURE_TYPED = ",\n".join(
+    f"    CASE WHEN NOT (f[{FIRST_MEASURE_FIELD + j + 1}] IS NULL OR f[{FIRST_MEASURE_FIELD + j + 1}] = '' "
+    f"OR f[{FIRST_MEASURE_FIELD + j + 1}] = 'NaN') AND regexp_matches(f[{FIRST_MEASURE_FIELD + j + 1}], "
+    "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') "
+    f"THEN TRY_CAST(f[{FIRST_MEASURE_FIELD + j + 1}] AS DOUBLE) END AS {name}"
+    for j, name in enumerate(CURATED_MEASURE_NAMES)
+)
+
+IMPUTE_MEAN_SQL = (
+    """
+SELECT line_no, city, year, weekofyear, """
+    + ", ".join(f"coalesce({n}, avg({n}) OVER ()) AS {n}" for n in CURATED_MEASURE_NAMES)
+    + """
+FROM (
+  SELECT line_no, f[1] AS city,
+    CASE WHEN regexp_matches(f[2], '^[+-]?[0-9]+$') THEN TRY_CAST(f[2] AS INTEGER) END AS year,
+    CASE WHEN regexp_matches(f[3], '^[+-]?[0-9]+$') THEN TRY_CAST(f[3] AS INTEGER) END AS weekofyear,
+"""
+    + _MEASURE_TYPED
+    + """
+  FROM (SELECT line_no, string_split(line, ',') AS f FROM curated_feature_lines WHERE line_no > 1)
+  WHERE line_no IN (SELECT line_no FROM ("""
+    + DROP_SPARSE_ROWS_SQL
+    + """))
+)
+"""
+)

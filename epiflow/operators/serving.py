@@ -130,3 +130,69 @@ def live_prediction_feed(store: DataFrame, day: dt.date) -> DataFrame:
         "day_label",
         label.alias("label"),
     )
+
+
+def history_ordered_sql(history_sql: str) -> str:
+    """Reference SQL (DuckDB dialect) of ``history_ordered`` over a history query."""
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY year, week_of_year, city NULLS LAST, num_cases) AS BIGINT) AS pos,
+       city, year, week_of_year, num_cases
+FROM ({history_sql})
+"""
+
+
+def history_for_year_sql(history_sql: str, year: int) -> str:
+    return f"SELECT * FROM ({history_sql}) WHERE year = {int(year)}"
+
+
+def city_week_series_sql(history_sql: str, year: int) -> str:
+    return f"""
+SELECT city, list(week_of_year ORDER BY week_of_year, num_cases) AS weeks,
+       list(num_cases ORDER BY week_of_year, num_cases) AS cases
+FROM ({history_sql}) WHERE year = {int(year)} AND city IS NOT NULL GROUP BY city
+"""
+
+
+def year_range_sql(history_sql: str) -> str:
+    return f"SELECT CAST(min(year) AS INTEGER) AS min_year, CAST(max(year) AS INTEGER) AS max_year FROM ({history_sql})"
+
+
+def distinct_years_sql(history_sql: str) -> str:
+    return f"SELECT DISTINCT year FROM ({history_sql})"
+
+
+def cities_in_year_sql(history_sql: str, year: int) -> str:
+    return f"SELECT DISTINCT city FROM ({history_sql}) WHERE year = {int(year)} AND city IS NOT NULL"
+
+
+def predictions_for_day_sql(day) -> str:
+    return f"SELECT * FROM stored_predictions WHERE wkfrstday = DATE '{day.isoformat()}'"
+
+
+def live_prediction_feed_sql(day) -> str:
+    """Reference SQL of the map feed; two-decimal texts rounded half up via DECIMAL."""
+
+    def txt(x: str) -> str:
+        return f"CAST(CAST(round(CAST({x} AS DECIMAL(38, 10)), 2) AS DECIMAL(38, 2)) AS VARCHAR)"
+
+    return f"""
+SELECT city, lat, long, cases, CASE WHEN cases >= 1 THEN 10 * log10(cases) ELSE 0.0 END AS size,
+       avg_C, max_C, min_C, dew_C, rel_hum_pct, strftime(wkfrstday, '%b. %d, %Y') AS day_label,
+       city || '<br>Predicted number of cases: ' || CAST(cases AS VARCHAR)
+         || '<br><br>Weather Forecast:<br>Temperature: ' || {txt('avg_C')} || '°C (average), '
+         || {txt('max_C')} || '°C (max), ' || {txt('min_C')} || '°C (min)<br>Dew Point: '
+         || {txt('dew_C')} || '°C<br>Relative Humidity: ' || {txt('rel_hum_pct')} || '%' AS label
+FROM (
+  SELECT p.city, c.lat, c.long, p.wkfrstday,
+         CASE WHEN p.num_cases < 0 THEN 0 ELSE CAST(trunc(p.num_cases) AS BIGINT) END AS cases,
+         p.avg_temp_K - 273.15 AS avg_C, p.max_temp_K - 273.15 AS max_C, p.min_temp_K - 273.15 AS min_C,
+         p.dew_pt_temp_K - 273.15 AS dew_C, p.rel_hum_pct
+  FROM stored_predictions p
+  JOIN (SELECT city, CAST(lat AS DOUBLE) AS lat, CAST(long AS DOUBLE) AS long
+        FROM (VALUES ('San Juan', 18.4374, -66.0045), ('Iquitos', -3.7847, -73.3086),
+                     ('Rio de Janeiro', -22.9111, -43.1649), ('Brasilia', -15.8697, -47.9172),
+                     ('Sao Paulo', -23.6273, -46.6566), ('Salvador', -12.9111, -38.3312)) v(city, lat, long)) c
+    ON p.city = c.city
+  WHERE p.wkfrstday = DATE '{day.isoformat()}'
+)
+"""

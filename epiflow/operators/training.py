@@ -68,3 +68,29 @@ def holdout_split(matrix: DataFrame, seed: int, test_fraction: float = 0.2) -> D
         float(1 << 53)
     )
     return matrix.withColumn("split", F.when(u < F.lit(test_fraction), F.lit("test")).otherwise(F.lit("train")))
+
+
+def training_matrix_sql(history_sql: str) -> str:
+    """Reference SQL (DuckDB dialect) of the matrix over a history query."""
+    return f"""
+SELECT CAST(coalesce(city = 'San Juan', false) AS INTEGER) AS city_San_Juan,
+       CAST(coalesce(city = 'Iquitos', false) AS INTEGER) AS city_Iquitos,
+       CAST(coalesce(city = 'Rio de Janeiro', false) AS INTEGER) AS city_Rio_de_Janeiro,
+       CAST(coalesce(city = 'Brasilia', false) AS INTEGER) AS city_Brasilia,
+       CAST(coalesce(city = 'Sao Paulo', false) AS INTEGER) AS city_Sao_Paulo,
+       avg_temp_K, dew_pt_temp_K, max_temp_K, min_temp_K, rel_hum_pct, avg_temp_C, num_cases
+FROM ({history_sql})
+WHERE avg_temp_K IS NOT NULL AND NOT isnan(avg_temp_K) AND dew_pt_temp_K IS NOT NULL AND NOT isnan(dew_pt_temp_K)
+  AND max_temp_K IS NOT NULL AND NOT isnan(max_temp_K) AND min_temp_K IS NOT NULL AND NOT isnan(min_temp_K)
+  AND rel_hum_pct IS NOT NULL AND NOT isnan(rel_hum_pct) AND avg_temp_C IS NOT NULL AND NOT isnan(avg_temp_C)
+  AND num_cases IS NOT NULL
+"""
+
+
+def feature_vectors_sql(matrix_sql: str) -> str:
+    return f"""
+SELECT [CAST(city_San_Juan AS DOUBLE), CAST(city_Iquitos AS DOUBLE), CAST(city_Rio_de_Janeiro AS DOUBLE),
+        CAST(city_Brasilia AS DOUBLE), CAST(city_Sao_Paulo AS DOUBLE), avg_temp_K, dew_pt_temp_K, max_temp_K,
+        min_temp_K, rel_hum_pct, avg_temp_C] AS features, CAST(num_cases AS DOUBLE) AS label
+FROM ({matrix_sql})
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiflow.operators.curated import curated_panel
+from epiflow.operators.curated import CURATED_PANEL_SQL, curated_panel
 from epiflow.operators.notifications import WEEKLY_CASE_COUNTS_SQL, clean_notifications, weekly_case_counts
 from epiflow.operators.weather import WEATHER_MEASURES, WEEKLY_WEATHER_SQL, clean_weather_readings, weekly_weather
 
@@ -67,3 +67,13 @@ SELECT w.city, w.year, w.wkofyear, w.avg_temp_K, w.dew_pt_temp_K, w.max_temp_K,
 FROM ({WEEKLY_WEATHER_SQL}) w
 JOIN ({WEEKLY_CASE_COUNTS_SQL}) c USING (city, year, wkofyear)
 """
+
+UNIFIED_HISTORY_SQL = f"""
+SELECT city, year, wkofyear AS week_of_year, avg_temp_K, dew_pt_temp_K, max_temp_K, min_temp_K,
+       rel_hum_pct, avg_temp_C, CAST(num_cases AS BIGINT) AS num_cases
+FROM ({CURATED_PANEL_SQL})
+UNION ALL
+SELECT city, year, wkofyear AS week_of_year, avg_temp_K, dew_pt_temp_K, max_temp_K, min_temp_K,
+       rel_hum_pct, avg_temp_C, CAST(num_cases AS BIGINT) AS num_cases
+FROM ({SURVEILLANCE_PANEL_SQL})
+"""

@@ -61,3 +61,15 @@ def land_raw_zone(spark: SparkSession, datasets: dict[str, DataFrame], root: str
         land_lines(data_lines(lines), folder)
         counts.append((name, count_landed(spark, folder)))
     return spark.createDataFrame(counts, MANIFEST_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect): lines each landed dataset must hold.
+LAND_RAW_ZONE_SQL = """
+SELECT 'notifications' AS dataset, CAST(count(*) AS BIGINT) AS n_lines FROM notification_lines WHERE line_no > 1
+UNION ALL SELECT 'weather', count(*) FROM weather_lines WHERE line_no > 1
+UNION ALL SELECT 'stations', count(*) FROM station_lines WHERE line_no > 1
+UNION ALL SELECT 'municipalities', count(*) FROM municipality_lines WHERE line_no > 1
+UNION ALL SELECT 'curated', count(*) FROM (
+  SELECT line_no FROM curated_feature_lines WHERE line_no > 1
+  UNION SELECT line_no FROM curated_label_lines WHERE line_no > 1)
+"""
