@@ -9,6 +9,8 @@ so batch and streaming scoring apply the same feature layout.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -112,21 +114,27 @@ def evaluate_and_refit(matrix: DataFrame, model_path: str, seed: int, **params)
 
     Returns one row: train and test sizes and the hold-out MAE, MSE, RMSE.
     The matrix is cached across the two fits; it is a city-week table, small
-    whatever the size of the raw files.
+    whatever the size of the raw files.  The two fits do not depend on each
+    other, so they are submitted as concurrent Spark jobs; the refitted model
+    is saved only after both have succeeded.
     """
     spark = matrix.sparkSession
     split = holdout_split(matrix, seed).persist()
     try:
+        split.count()
         train = split.filter(F.col("split") == "train").drop("split")
         test = split.filter(F.col("split") == "test").drop("split")
-        model = fit_case_model(train, **params)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            held_out = pool.submit(fit_case_model, train, **params)
+            refit = pool.submit(fit_case_model, split.drop("split"), **params)
+            model, full = held_out.result(), refit.result()
         scored = model.transform(with_label(test))
-        counts = split.groupBy().agg(
+        n = split.agg(
             F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test")
-        )
-        row = counts.crossJoin(regression_metrics(scored)).first()
-        full = fit_case_model(split.drop("split"), **params)
+        ).first()
+        m = regression_metrics(scored).first()
         save_model(full, model_path)
     finally:
         split.unpersist()
+    row = {"n_train": n["n_train"], "n_test": n["n_test"], "mae": m["mae"], "mse": m["mse"], "rmse": m["rmse"]}
     return spark.createDataFrame([(row["n_train"], row["n_test"], row["mae"], row["mse"], row["rmse"])], METRICS_SCHEMA)

@@ -115,7 +115,14 @@ def upsert_predictions(spark: SparkSession, name: str, batch: DataFrame) -> int:
     distinct day in the batch, is the only thing brought to the driver.
     Returns the number of rows written.
     """
-    dedup = latest_per_key(batch)
+    dedup = latest_per_key(batch).persist()
+    try:
+        return _merge_days(spark, name, dedup)
+    finally:
+        dedup.unpersist()
+
+
+def _merge_days(spark: SparkSession, name: str, dedup: DataFrame) -> int:
     days = [r["wkfrstday"] for r in dedup.select("wkfrstday").distinct().collect()]
     if not days:
         return 0
