@@ -19,11 +19,10 @@ N_FIELDS = 12
 WEEK, YEAR, GEOCODE, NOTIFICATION_ID = 2, 3, 9, 10
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    f = with_fields(data_lines(lines)).select("file_name", "line_no", "fields")
+def _parsed(lines: DataFrame, origin: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    f = with_fields(data_lines(lines), keep=origin)
     return f.select(
-        "file_name",
-        "line_no",
+        *origin,
         F.size("fields").alias("n_fields"),
         parse_int(field("fields", YEAR)).alias("year"),
         parse_int(field("fields", WEEK)).alias("wkofyear"),
@@ -49,21 +48,26 @@ def notification_quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_notifications(lines: DataFrame, geocodes: dict[str, str] | None = None) -> DataFrame:
+def clean_notifications(
+    lines: DataFrame, geocodes: dict[str, str] | None = None, with_origin: bool = True
+) -> DataFrame:
     """Typed notifications of the tracked municipalities.
 
     Repeated lines and repeated ids each give a row (a notification is a
-    line; ids are not de-duplicated).  Weeks are taken as written.
+    line; ids are not de-duplicated).  Weeks are taken as written.  Without
+    ``with_origin`` the ``file_name`` and ``line_no`` columns are left out, so
+    a roll-up reads only the line text.
     """
     geocodes = GEOCODE_CITY if geocodes is None else geocodes
-    p = _parsed(lines).withColumn("city", lookup(F.col("geocode"), geocodes))
+    origin = ("file_name", "line_no") if with_origin else ()
+    p = _parsed(lines, origin).withColumn("city", lookup(F.col("geocode"), geocodes))
     kept = p.filter(
         (F.col("n_fields") == F.lit(N_FIELDS))
         & F.col("city").isNotNull()
         & F.col("year").isNotNull()
         & F.col("wkofyear").isNotNull()
     )
-    return kept.select("file_name", "line_no", "city", "year", "wkofyear", "notification_id")
+    return kept.select(*origin, "city", "year", "wkofyear", "notification_id")
 
 
 def weekly_case_counts(notifications: DataFrame) -> DataFrame:

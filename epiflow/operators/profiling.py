@@ -59,7 +59,7 @@ FIRST_MEASURE_FIELD = 4
 
 def frame_rows(lines: DataFrame) -> DataFrame:
     """The data rows: ``line_no`` and the split ``fields``."""
-    return with_fields(data_lines(lines)).select("line_no", "fields")
+    return with_fields(data_lines(lines), keep=("line_no",))
 
 
 def _per_column(agg_row: DataFrame, names: list[str], stats: dict[str, list[Column]]) -> DataFrame:

@@ -22,11 +22,10 @@ MIN_C, MAX_C, MEAN_C, DATE, HUMIDITY, STATION = 0, 1, 2, 3, 5, 10
 WEATHER_MEASURES = ["avg_temp_K", "dew_pt_temp_K", "max_temp_K", "min_temp_K", "rel_hum_pct", "avg_temp_C"]
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    f = with_fields(data_lines(lines)).select("file_name", "line_no", "fields")
+def _parsed(lines: DataFrame, origin: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    f = with_fields(data_lines(lines), keep=origin)
     return f.select(
-        "file_name",
-        "line_no",
+        *origin,
         F.size("fields").alias("n_fields"),
         parse_double(field("fields", MIN_C)).alias("min_c"),
         parse_double(field("fields", MAX_C)).alias("max_c"),
@@ -54,15 +53,20 @@ def weather_quarantine(lines: DataFrame) -> DataFrame:
     return p.select("file_name", "line_no", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def clean_weather_readings(lines: DataFrame, stations: dict[str, str] | None = None) -> DataFrame:
+def clean_weather_readings(
+    lines: DataFrame, stations: dict[str, str] | None = None, with_origin: bool = True
+) -> DataFrame:
     """Typed readings of the tracked stations, one per well-formed line.
 
     Repeated lines each give a row.  Temperatures are converted to Kelvin,
     the dew point comes from the Magnus formula (NULL when humidity <= 0) and
     the week keys are the ISO week-based year and ISO week of the date.
+    Without ``with_origin`` the ``file_name`` and ``line_no`` columns are left
+    out, so a roll-up reads only the line text.
     """
     stations = STATION_CITY if stations is None else stations
-    p = _parsed(lines).withColumn("city", lookup(F.col("station"), stations))
+    origin = ("file_name", "line_no") if with_origin else ()
+    p = _parsed(lines, origin).withColumn("city", lookup(F.col("station"), stations))
     kept = p.filter(
         (F.col("n_fields") >= F.lit(MIN_FIELDS))
         & F.col("city").isNotNull()
@@ -73,8 +77,7 @@ def clean_weather_readings(lines: DataFrame, stations: dict[str, str] | None = N
         & F.col("obs_date").isNotNull()
     )
     return kept.select(
-        "file_name",
-        "line_no",
+        *origin,
         "city",
         "obs_date",
         iso_week_year(F.col("obs_date")).alias("year"),

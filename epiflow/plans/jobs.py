@@ -77,7 +77,7 @@ def weather_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weekly_weather_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return weather.weekly_weather(weather.clean_weather_readings(_t(spark, base_dir, WEATHER_LINES)))
+    return weather.weekly_weather(weather.clean_weather_readings(_t(spark, base_dir, WEATHER_LINES), with_origin=False))
 
 
 def clean_notifications_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,7 +89,9 @@ def notification_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def weekly_case_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return notifications.weekly_case_counts(notifications.clean_notifications(_t(spark, base_dir, NOTIFICATION_LINES)))
+    return notifications.weekly_case_counts(
+        notifications.clean_notifications(_t(spark, base_dir, NOTIFICATION_LINES), with_origin=False)
+    )
 
 
 def surveillance_panel_job(spark: SparkSession, base_dir: str) -> DataFrame:

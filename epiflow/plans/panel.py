@@ -30,8 +30,8 @@ def surveillance_panel(weather_lines: DataFrame, notification_lines: DataFrame)
     side is absent, not zero.  Notification weeks are epidemiological and
     weather weeks ISO; they are matched by number.
     """
-    weather = weekly_weather(clean_weather_readings(weather_lines))
-    cases = weekly_case_counts(clean_notifications(notification_lines))
+    weather = weekly_weather(clean_weather_readings(weather_lines, with_origin=False))
+    cases = weekly_case_counts(clean_notifications(notification_lines, with_origin=False))
     return weather.join(cases, PANEL_KEYS, "inner").select(*PANEL_COLUMNS)
 
 
