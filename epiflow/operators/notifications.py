@@ -16,7 +16,7 @@ from epiflow.functions.parsing import field, parse_int
 from epiflow.sources.lines import data_lines, with_fields
 
 N_FIELDS = 12
-WEEK, YEAR, GEOCODE, NOTIFICATION_ID = 2, 3, 9, 10
+NOTIFIED_ON, WEEK, YEAR, GEOCODE, NOTIFICATION_ID = 0, 2, 3, 9, 10
 
 
 def _parsed(lines: DataFrame, origin: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
@@ -28,6 +28,7 @@ def _parsed(lines: DataFrame, origin: tuple[str, ...] = ("file_name", "line_no")
         parse_int(field("fields", WEEK)).alias("wkofyear"),
         field("fields", GEOCODE).alias("geocode"),
         field("fields", NOTIFICATION_ID).alias("notification_id"),
+        field("fields", NOTIFIED_ON).alias("notified_on"),
     )
 
 
@@ -58,8 +59,12 @@ def clean_notifications(
     ``with_origin`` the ``file_name`` and ``line_no`` columns are left out, so
     a roll-up reads only the line text.
     """
-    geocodes = GEOCODE_CITY if geocodes is None else geocodes
     origin = ("file_name", "line_no") if with_origin else ()
+    return _clean(lines, geocodes, origin).select(*origin, "city", "year", "wkofyear", "notification_id")
+
+
+def _clean(lines: DataFrame, geocodes: dict[str, str] | None, origin: tuple[str, ...]) -> DataFrame:
+    geocodes = GEOCODE_CITY if geocodes is None else geocodes
     p = _parsed(lines, origin).withColumn("city", lookup(F.col("geocode"), geocodes))
     kept = p.filter(
         (F.col("n_fields") == F.lit(N_FIELDS))
@@ -67,7 +72,7 @@ def clean_notifications(
         & F.col("year").isNotNull()
         & F.col("wkofyear").isNotNull()
     )
-    return kept.select(*origin, "city", "year", "wkofyear", "notification_id")
+    return kept
 
 
 def weekly_case_counts(notifications: DataFrame) -> DataFrame:
@@ -79,6 +84,40 @@ def weekly_case_counts(notifications: DataFrame) -> DataFrame:
     return notifications.groupBy("city", "year", "wkofyear").agg(F.count(F.lit(1)).alias("num_cases"))
 
 
+def notification_duplicates(lines: DataFrame, geocodes: dict[str, str] | None = None) -> DataFrame:
+    """How much of each weekly count rests on repeated lines and ids.
+
+    Per city, year and week of the counted notifications: ``num_lines`` (the
+    count used by the panel), ``distinct_lines`` (exact repeats counted once),
+    ``distinct_ids`` (non-empty ids counted once) and ``empty_ids``.  The
+    distinct counts are planned as a two-level aggregation keyed by the line
+    text, so a hot municipality's lines still spread over many tasks.
+    """
+    rows = _clean(lines, geocodes, ("line",))
+    return rows.groupBy("city", "year", "wkofyear").agg(
+        F.count(F.lit(1)).alias("num_lines"),
+        F.count_distinct("line").alias("distinct_lines"),
+        F.count_distinct(F.when(F.col("notification_id") != F.lit(""), F.col("notification_id"))).alias("distinct_ids"),
+        F.count_if(F.coalesce(F.col("notification_id"), F.lit("")) == F.lit("")).alias("empty_ids"),
+    )
+
+
+def late_notifications(lines: DataFrame, geocodes: dict[str, str] | None = None) -> DataFrame:
+    """Per city, year and week: counted lines and those that arrived late.
+
+    A line is late when the year in its file's name (the arrival batch,
+    ``..._<year>_...``) is after the year of its notification date (field 0).
+    Late lines mean a week's count was still moving after its year closed.
+    """
+    rows = _clean(lines, geocodes, ("file_name",))
+    arrival = F.regexp_extract(F.col("file_name"), r"_([0-9]{4})_", 1).try_cast("int")
+    notified = F.substring(F.col("notified_on"), 1, 4).try_cast("int")
+    late = F.coalesce(arrival > notified, F.lit(False))
+    return rows.groupBy("city", "year", "wkofyear").agg(
+        F.count(F.lit(1)).alias("num_lines"), F.count_if(late).alias("late_lines")
+    )
+
+
 # Reference SQL (DuckDB dialect) over the landed table ``notification_lines``.
 CLEAN_NOTIFICATIONS_SQL = r"""
 SELECT file_name, line_no, city, year, wkofyear, notification_id
@@ -111,3 +150,38 @@ SELECT file_name, line_no, CAST(len(f) AS INTEGER) AS n_fields,
 FROM (SELECT file_name, line_no, string_split(line, ',') AS f FROM notification_lines WHERE line_no > 1)
 WHERE reason IS NOT NULL
 """
+
+NOTIFICATION_DUPLICATES_SQL = r"""
+SELECT city, year, wkofyear, CAST(count(*) AS BIGINT) AS num_lines, CAST(count(DISTINCT line) AS BIGINT) AS distinct_lines,
+       CAST(count(DISTINCT CASE WHEN notification_id <> '' THEN notification_id END) AS BIGINT) AS distinct_ids,
+       CAST(count(*) FILTER (WHERE coalesce(notification_id, '') = '') AS BIGINT) AS empty_ids
+FROM (
+  SELECT line,
+    CASE f[10] WHEN '3304557' THEN 'Rio de Janeiro' WHEN '5300108' THEN 'Brasilia'
+               WHEN '3550308' THEN 'Sao Paulo' WHEN '2927408' THEN 'Salvador' END AS city,
+    CASE WHEN regexp_matches(f[4], '^[+-]?[0-9]+$') THEN TRY_CAST(f[4] AS INTEGER) END AS year,
+    CASE WHEN regexp_matches(f[3], '^[+-]?[0-9]+$') THEN TRY_CAST(f[3] AS INTEGER) END AS wkofyear,
+    f[11] AS notification_id
+  FROM (SELECT line, string_split(line, ',') AS f FROM notification_lines WHERE line_no > 1)
+  WHERE len(f) = 12
+)
+WHERE city IS NOT NULL AND year IS NOT NULL AND wkofyear IS NOT NULL
+GROUP BY city, year, wkofyear
+"""
+
+LATE_NOTIFICATIONS_SQL = r"""
+SELECT city, year, wkofyear, CAST(count(*) AS BIGINT) AS num_lines,
+       CAST(count(*) FILTER (WHERE coalesce(arrival > notified, false)) AS BIGINT) AS late_lines
+FROM (
+  SELECT TRY_CAST(regexp_extract(file_name, '_([0-9]{4})_', 1) AS INTEGER) AS arrival,
+    TRY_CAST(substring(f[1], 1, 4) AS INTEGER) AS notified,
+    CASE f[10] WHEN '3304557' THEN 'Rio de Janeiro' WHEN '5300108' THEN 'Brasilia'
+               WHEN '3550308' THEN 'Sao Paulo' WHEN '2927408' THEN 'Salvador' END AS city,
+    CASE WHEN regexp_matches(f[4], '^[+-]?[0-9]+$') THEN TRY_CAST(f[4] AS INTEGER) END AS year,
+    CASE WHEN regexp_matches(f[3], '^[+-]?[0-9]+$') THEN TRY_CAST(f[3] AS INTEGER) END AS wkofyear
+  FROM (SELECT file_name, string_split(line, ',') AS f FROM notification_lines WHERE line_no > 1)
+  WHERE len(f) = 12
+)
+WHERE city IS NOT NULL AND year IS NOT NULL AND wkofyear IS NOT NULL
+GROUP BY city, year, wkofyear
+"""

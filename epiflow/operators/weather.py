@@ -64,8 +64,12 @@ def clean_weather_readings(
     Without ``with_origin`` the ``file_name`` and ``line_no`` columns are left
     out, so a roll-up reads only the line text.
     """
-    stations = STATION_CITY if stations is None else stations
     origin = ("file_name", "line_no") if with_origin else ()
+    return _clean(lines, stations, origin)
+
+
+def _clean(lines: DataFrame, stations: dict[str, str] | None, origin: tuple[str, ...]) -> DataFrame:
+    stations = STATION_CITY if stations is None else stations
     p = _parsed(lines, origin).withColumn("city", lookup(F.col("station"), stations))
     kept = p.filter(
         (F.col("n_fields") >= F.lit(MIN_FIELDS))
@@ -110,6 +114,22 @@ def weekly_weather(readings: DataFrame) -> DataFrame:
     )
 
 
+def station_weekly_coverage(lines: DataFrame, stations: dict[str, str] | None = None) -> DataFrame:
+    """How many reports each weekly weather row rests on.
+
+    Per city and ISO week of the kept readings: ``n_reports`` (every kept
+    line), ``n_days`` (distinct observation days) and ``distinct_reports``
+    (exact repeated lines counted once).  A week with few days or many
+    repeats has a less reliable mean.
+    """
+    r = _clean(lines, stations, ("line",))
+    return r.groupBy("city", "year", "wkofyear").agg(
+        F.count(F.lit(1)).alias("n_reports"),
+        F.count_distinct("obs_date").alias("n_days"),
+        F.count_distinct("line").alias("distinct_reports"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the landed table ``weather_lines``,
 # stating the same rules; the tests compare the operators with it.
 WEATHER_READINGS_SQL = r"""
@@ -162,3 +182,25 @@ SELECT file_name, line_no,
 FROM (SELECT file_name, line_no, string_split(line, ',') AS f FROM weather_lines WHERE line_no > 1)
 WHERE reason IS NOT NULL
 """
+
+STATION_WEEKLY_COVERAGE_SQL = r"""
+SELECT city, CAST(isoyear(obs_date) AS INTEGER) AS year, CAST(weekofyear(obs_date) AS INTEGER) AS wkofyear,
+       CAST(count(*) AS BIGINT) AS n_reports, CAST(count(DISTINCT obs_date) AS BIGINT) AS n_days,
+       CAST(count(DISTINCT line) AS BIGINT) AS distinct_reports
+FROM (
+  SELECT line,
+    CASE f[11] WHEN 'SBRJ' THEN 'Rio de Janeiro' WHEN 'SBBR' THEN 'Brasilia'
+               WHEN 'SBSP' THEN 'Sao Paulo' WHEN 'SBSV' THEN 'Salvador' END AS city,
+    CASE WHEN regexp_matches(f[1], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(f[1] AS DOUBLE) END AS min_c,
+    CASE WHEN regexp_matches(f[2], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(f[2] AS DOUBLE) END AS max_c,
+    CASE WHEN regexp_matches(f[3], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(f[3] AS DOUBLE) END AS mean_c,
+    CASE WHEN regexp_matches(f[6], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(f[6] AS DOUBLE) END AS hum,
+    CASE WHEN regexp_matches(f[4], '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+         THEN CAST(try_strptime(f[4], '%Y-%m-%d') AS DATE) END AS obs_date
+  FROM (SELECT line, string_split(line, ',') AS f FROM weather_lines WHERE line_no > 1)
+  WHERE len(f) >= 11
+)
+WHERE city IS NOT NULL AND min_c IS NOT NULL AND max_c IS NOT NULL AND mean_c IS NOT NULL
+  AND hum IS NOT NULL AND obs_date IS NOT NULL
+GROUP BY ALL
+"""

@@ -94,6 +94,18 @@ def weekly_case_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def notification_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return notifications.notification_duplicates(_t(spark, base_dir, NOTIFICATION_LINES))
+
+
+def late_notifications_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return notifications.late_notifications(_t(spark, base_dir, NOTIFICATION_LINES))
+
+
+def station_weekly_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weather.station_weekly_coverage(_t(spark, base_dir, WEATHER_LINES))
+
+
 def surveillance_panel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return panel.surveillance_panel(_t(spark, base_dir, WEATHER_LINES), _t(spark, base_dir, NOTIFICATION_LINES))
 

@@ -51,6 +51,9 @@ CASES = [
     (jobs.predictions_for_day_job, serving.predictions_for_day_sql(jobs.PREDICTION_DAY)),
     (jobs.live_prediction_feed_job, serving.live_prediction_feed_sql(jobs.PREDICTION_DAY)),
     (jobs.land_raw_zone_job, landing.LAND_RAW_ZONE_SQL),
+    (jobs.notification_duplicates_job, notifications.NOTIFICATION_DUPLICATES_SQL),
+    (jobs.late_notifications_job, notifications.LATE_NOTIFICATIONS_SQL),
+    (jobs.station_weekly_coverage_job, weather.STATION_WEEKLY_COVERAGE_SQL),
 ]
 
 
