@@ -2,11 +2,11 @@
 
 The file's line 1 names its columns; every other line, split at every comma,
 is a row.  A field is *missing* when it is absent (the line is shorter),
-empty, or exactly ``NaN``.  Per-column statistics are computed in one wide
-aggregation (one pass, partial aggregates combined map-side) and then turned
-into one row per column, so the work grows with the rows, not with a Python
-loop on the driver.  Only the header line is read on the driver, to learn the
-column names.
+empty, or exactly ``NaN``.  Per-column statistics unpivot the frame to one
+row per cell and aggregate by column position (partial aggregates combine
+map-side), so the work grows with the data, not with a Python loop on the
+driver, and the generated code stays small however wide the file is.  Only
+the header line is read on the driver, to learn the column names.
 """
 
 from __future__ import annotations
@@ -62,17 +62,21 @@ def frame_rows(lines: DataFrame) -> DataFrame:
     return with_fields(data_lines(lines), keep=("line_no",))
 
 
-def _per_column(agg_row: DataFrame, names: list[str], stats: dict[str, list[Column]]) -> DataFrame:
-    """Turn one wide aggregate row into one row per column."""
-    structs = [
-        F.struct(
-            F.lit(i).alias("position"),
-            F.lit(name).alias("column_name"),
-            *[cols[i].alias(stat) for stat, cols in stats.items()],
-        )
-        for i, name in enumerate(names)
-    ]
-    return agg_row.select(F.inline(F.array(*structs)))
+def frame_cells(lines: DataFrame, names: list[str]) -> DataFrame:
+    """One row per (data line, header column): ``line_no``, ``position``, ``v``.
+
+    ``v`` is NULL where the line is shorter than the header; fields beyond
+    the header are ignored.
+    """
+    positions = F.sequence(F.lit(0), F.lit(len(names) - 1))
+    values = F.transform(positions, lambda i: F.get(F.col("fields"), i))
+    return frame_rows(lines).select("line_no", F.posexplode(values).alias("position", "v"))
+
+
+def _with_names(spark, per_position: DataFrame, names: list[str]) -> DataFrame:
+    """Attach header names to per-position rows (a header-sized, broadcast table)."""
+    header = spark.createDataFrame(list(enumerate(names)), "position int, column_name string")
+    return per_position.join(F.broadcast(header), "position")
 
 
 def table_shape(lines: DataFrame) -> DataFrame:
@@ -86,10 +90,8 @@ def table_shape(lines: DataFrame) -> DataFrame:
 def missing_by_column(lines: DataFrame) -> DataFrame:
     """Missing values per header column."""
     names = header_names(lines)
-    rows = frame_rows(lines)
-    wide = rows.agg(*[F.count_if(is_missing_text(field("fields", i))).alias(f"m{i}") for i in range(len(names))])
-    per = _per_column(wide, names, {"n_missing": [F.col(f"m{i}") for i in range(len(names))]})
-    return per.select("column_name", F.col("n_missing").cast("bigint"))
+    per = frame_cells(lines, names).groupBy("position").agg(F.count_if(is_missing_text(F.col("v"))).alias("n_missing"))
+    return _with_names(lines.sparkSession, per, names).select("column_name", F.col("n_missing").cast("bigint"))
 
 
 def missing_total(lines: DataFrame) -> DataFrame:
@@ -124,56 +126,38 @@ def describe_numeric(lines: DataFrame, approximate: bool = False, accuracy: int
     A column is numeric when all its non-missing values are decimal numbers.
     Exact quartiles interpolate linearly between neighbours; with
     ``approximate`` they come from ``percentile_approx`` (rank error about
-    ``1/accuracy`` of the count), which needs no per-value state and suits
-    tables too large to sort.
+    ``1/accuracy`` of the count), a mergeable sketch that suits tables too
+    large to sort.  The frame is unpivoted to one row per cell and grouped by
+    column position, so partial aggregates combine map-side.
     """
     names = header_names(lines)
-    rows = frame_rows(lines)
-    aggs = []
-    for i in range(len(names)):
-        v = field("fields", i)
-        present = ~is_missing_text(v)
-        x = F.when(present, parse_double(v))
-        q = (
-            F.percentile_approx(x, QUARTILES, accuracy)
-            if approximate
-            else F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES]))
-        )
-        aggs += [
-            F.count_if(present & ~is_number_text(v)).alias(f"bad{i}"),
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"mean{i}"),
-            F.stddev_samp(x).alias(f"std{i}"),
-            F.min(x).alias(f"min{i}"),
-            q.alias(f"q{i}"),
-            F.max(x).alias(f"max{i}"),
-        ]
-    wide = rows.agg(*aggs)
-    k = range(len(names))
-    per = _per_column(
-        wide,
-        names,
-        {
-            "bad": [F.col(f"bad{i}") for i in k],
-            "count": [F.col(f"n{i}") for i in k],
-            "mean": [F.col(f"mean{i}") for i in k],
-            "std": [F.col(f"std{i}") for i in k],
-            "min": [F.col(f"min{i}") for i in k],
-            "q25": [F.col(f"q{i}")[0].cast("double") for i in k],
-            "q50": [F.col(f"q{i}")[1].cast("double") for i in k],
-            "q75": [F.col(f"q{i}")[2].cast("double") for i in k],
-            "max": [F.col(f"max{i}") for i in k],
-        },
+    v = F.col("v")
+    present = ~is_missing_text(v)
+    x = F.when(present, parse_double(v))
+    q = (
+        F.percentile_approx(x, QUARTILES, accuracy)
+        if approximate
+        else F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES]))
     )
-    return per.filter(F.col("bad") == F.lit(0)).select(
+    per = frame_cells(lines, names).groupBy("position").agg(
+        F.count_if(present & ~is_number_text(v)).alias("bad"),
+        F.count(x).alias("count"),
+        F.avg(x).alias("mean"),
+        F.stddev_samp(x).alias("std"),
+        F.min(x).alias("min"),
+        q.alias("q"),
+        F.max(x).alias("max"),
+    )
+    per = _with_names(lines.sparkSession, per.filter(F.col("bad") == F.lit(0)), names)
+    return per.select(
         "column_name",
         F.col("count").cast("bigint"),
         "mean",
         "std",
         "min",
-        "q25",
-        "q50",
-        "q75",
+        F.col("q")[0].cast("double").alias("q25"),
+        F.col("q")[1].cast("double").alias("q50"),
+        F.col("q")[2].cast("double").alias("q75"),
         "max",
     )
 
@@ -186,26 +170,16 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     ``double`` a decimal number or ``NaN``, ``date`` a valid yyyy-mm-dd date.
     """
     names = header_names(lines)
-    rows = frame_rows(lines)
-    aggs = []
-    for i in range(len(names)):
-        v = field("fields", i)
-        has = v.isNotNull() & (v != F.lit(""))
-        is_int = is_int_text(v) & parse_int(v).isNotNull()
-        is_dbl = is_number_text(v) | (v == F.lit(NAN_TEXT))
-        is_date = F.coalesce(v.rlike(ISO_DATE_PATTERN) & F.try_to_date(v, "yyyy-MM-dd").isNotNull(), F.lit(False))
-        aggs += [
-            F.count_if(has).alias(f"n{i}"),
-            F.count_if(has & ~is_int).alias(f"ni{i}"),
-            F.count_if(has & ~is_dbl).alias(f"nd{i}"),
-            F.count_if(has & ~is_date).alias(f"nt{i}"),
-        ]
-    wide = rows.agg(*aggs)
-    k = range(len(names))
-    per = _per_column(
-        wide,
-        names,
-        {s: [F.col(f"{s}{i}") for i in k] for s in ("n", "ni", "nd", "nt")},
+    v = F.col("v")
+    has = v.isNotNull() & (v != F.lit(""))
+    is_int = is_int_text(v) & parse_int(v).isNotNull()
+    is_dbl = is_number_text(v) | (v == F.lit(NAN_TEXT))
+    is_date = F.coalesce(v.rlike(ISO_DATE_PATTERN) & F.try_to_date(v, "yyyy-MM-dd").isNotNull(), F.lit(False))
+    per = frame_cells(lines, names).groupBy("position").agg(
+        F.count_if(has).alias("n"),
+        F.count_if(has & ~is_int).alias("ni"),
+        F.count_if(has & ~is_dbl).alias("nd"),
+        F.count_if(has & ~is_date).alias("nt"),
     )
     kind = (
         F.when(F.col("n") == 0, F.lit("string"))
@@ -214,6 +188,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         .when(F.col("nt") == 0, F.lit("date"))
         .otherwise(F.lit("string"))
     )
+    per = _with_names(lines.sparkSession, per, names)
     return per.select(F.col("position").cast("int"), "column_name", kind.alias("inferred_type"))
 
 

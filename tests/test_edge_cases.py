@@ -277,3 +277,23 @@ def test_store_setup_is_idempotent(spark, tmp_path):
     assert store.read_store(spark, name).count() == 1
     plan = store.read_store(spark, name).filter(F.col("wkfrstday") == F.lit(dt.date(2017, 7, 1)))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(wkfrstday" in plan
+
+
+def test_approximate_quartiles_stay_within_rank_error(spark, sf001):
+    from epiflow.sources.lines import CURATED_FEATURE_LINES, header_names, read_table
+
+    lines = read_table(spark, sf001, CURATED_FEATURE_LINES)
+    exact = {r.column_name: r for r in profiling.describe_numeric(lines).collect()}
+    approx = {r.column_name: r for r in profiling.describe_numeric(lines, approximate=True).collect()}
+    assert set(exact) == set(approx)
+    names = header_names(lines)
+    cells = profiling.frame_cells(lines, names).collect()
+    for name, a in approx.items():
+        pos = names.index(name)
+        vals = sorted(float(c.v) for c in cells if c.position == pos and c.v not in (None, "", "NaN"))
+        n = len(vals)
+        assert (a["count"], a["min"], a["max"]) == (exact[name]["count"], exact[name]["min"], exact[name]["max"])
+        for p, q in ((0.25, a.q25), (0.5, a.q50), (0.75, a.q75)):
+            target = (n - 1) * p
+            ranks = [i for i, v in enumerate(vals) if v == q]
+            assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n
