@@ -9,6 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiflow.llm.storage import Scratch
+
 #: Most fingerprints of one group; larger groups are divided exactly.
 MOST_IN_GROUP = 4096
 _FREE_BITS = 4
@@ -81,27 +83,31 @@ def _finer(mask: int, radius: int) -> list[int]:
     return [full & ~sum(dropped) for dropped in combinations(parts, min(radius, len(parts)))]
 
 
-def near_groups(fingerprints: DataFrame, masks: list[int], radius: int) -> DataFrame:
+def near_groups(fingerprints: DataFrame, masks: list[int], radius: int, scratch: Scratch) -> DataFrame:
     """Groups of distinct fingerprints such that every pair within ``radius`` shares a group.
 
-    ``fingerprints`` has one column ``fp`` of distinct longs; ``masks`` must cover the radius.
-    Returns ``members``, an array of 2 to 4096 fingerprints. A larger group is divided by the bits
-    that its mask leaves free: a near pair differs in at most ``radius`` of their small parts, so
-    for every choice of parts to ignore there is a finer group, and none can exceed the limit.
+    ``fingerprints``, a written table, has one column ``fp`` of distinct longs; ``masks`` must cover
+    the radius. Returns ``members``, an array of 2 to 4096 fingerprints. Keys are first counted in
+    coarse cells, which combine before the shuffle. Those of a cell that could hold a larger group
+    are divided by the bits that their mask leaves free: a near pair differs in at most ``radius`` of
+    their small parts, so for every choice of parts to ignore there is a finer group, and none can
+    exceed the limit.
     """
     spark = fingerprints.sparkSession
-    keys = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fp").bitwiseAND(F.lit(signed(m))).alias("key")) for i, m in enumerate(masks)])
-    keyed = fingerprints.select("fp", F.explode(keys).alias("k")).select("k.mask", "k.key", "fp")
-    counted = keyed.groupBy("mask", "key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = keyed.join(counted, ["mask", "key"])
+    keys = [F.struct(F.lit(i).alias("mask"), F.col("fp").bitwiseAND(F.lit(signed(m))).alias("key")) for i, m in enumerate(masks)]
+    cells = max(1024, fingerprints.count() // 64)
+    keyed = fingerprints.select("fp", F.explode(F.array(*keys)).alias("k")).select("k.mask", "k.key", "fp")
+    keyed = keyed.withColumn("cell", F.pmod(F.xxhash64("mask", "key"), F.lit(cells)))
+    crowded = keyed.groupBy("cell").count().where(F.col("count") > MOST_IN_GROUP).select("cell")
+    crowded = scratch.save(crowded, "crowded")
     finer = [(i, len(masks) + j, signed(f)) for i, m in enumerate(masks) for j, f in enumerate(_finer(m, radius))]
     finer = spark.createDataFrame(finer, "mask int, part int, bits long")
     divided = (
-        shared.where(F.col("n") > MOST_IN_GROUP)
+        keyed.join(crowded, "cell", "left_semi")
         .join(F.broadcast(finer), "mask")
         .select((F.col("mask") * 100_000 + F.col("part")).alias("mask"), F.col("fp").bitwiseAND(F.col("bits")).alias("key"), "fp")
     )
-    small = shared.where(F.col("n") <= MOST_IN_GROUP).select("mask", "key", "fp")
+    small = keyed.join(crowded, "cell", "left_anti").select("mask", "key", "fp")
     groups = small.union(divided).groupBy("mask", "key").agg(F.collect_list("fp").alias("members"))
     return groups.where(F.size("members") > 1).select("members")
 

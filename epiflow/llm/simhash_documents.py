@@ -80,7 +80,7 @@ def near_duplicate_documents(docs: DataFrame, shingle_words: int = 3, radius: in
     spark = docs.sparkSession
     scratch = Scratch(spark, "simhash")
     rows = scratch.save(fingerprint_documents(docs, shingle_words), "fingerprints")
-    distinct = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    distinct = scratch.save(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +92,7 @@ def near_duplicate_documents(docs: DataFrame, shingle_words: int = 3, radius: in
                     b.append(members[j])
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    groups = near_groups(distinct.select("fp"), covering_masks(radius), radius)
+    groups = near_groups(distinct.select("fp"), covering_masks(radius), radius, scratch)
     clusters = connected_components(groups.mapInArrow(links, "a long, b long"), scratch)
     named = distinct.join(clusters.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "first_id", F.coalesce("component", "fp").alias("cluster")
