@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 # A decimal integer: optional sign, digits only; leading zeros allowed ("05").
 INT_PATTERN = r"^[+-]?[0-9]+$"
-# A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A decimal number: optional sign, digits with an optional fraction or a bare fraction, and an optional exponent.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A year-month-day date with optional zero padding of month and day.
 LOOSE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 # A strictly padded yyyy-mm-dd date.

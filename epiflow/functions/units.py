@@ -61,6 +61,12 @@ def marker_size(cases: Column) -> Column:
     return F.when(cases >= F.lit(1), F.lit(10.0) * F.log10(cases.cast("double"))).otherwise(F.lit(0.0))
 
 
+def celsius_text(k: Column, places: int = 2) -> Column:
+    """Kelvin as Celsius text; subtracted as decimals, so that 298.905 K gives 25.76."""
+    exact = k.cast("decimal(28,10)") - F.lit(str(KELVIN_OFFSET)).cast("decimal(28,10)")
+    return round_half_up_text(exact, places)
+
+
 def round_half_up_text(x: Column, places: int = 2) -> Column:
     """Decimal text rounded half up and always printed with ``places`` decimals."""
     return F.round(x, places).cast(f"decimal(38,{places})").cast("string")

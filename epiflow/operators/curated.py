@@ -159,7 +159,7 @@ FROM (
 """
 
 _NUM_OR_NAN = r"""CASE WHEN {v} = 'NaN' THEN CAST('NaN' AS DOUBLE)
-     WHEN regexp_matches({v}, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST({v} AS DOUBLE) END"""
+     WHEN regexp_matches({v}, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST({v} AS DOUBLE) END"""
 
 CURATED_PANEL_SQL = (
     r"""

@@ -20,14 +20,8 @@ from epiflow.functions.cities import MODELLED_CITIES, city_indicators
 from epiflow.functions.units import KELVIN_OFFSET
 
 DAY_FIELDS = ["temperatureMax", "temperatureMin", "dewPoint", "humidity"]
-DAY_SCHEMA = T.StructType([T.StructField(n, T.DoubleType()) for n in DAY_FIELDS])
-CORRUPT = "_corrupt_body"
-BODY_SCHEMA = T.StructType(
-    [
-        T.StructField("daily", T.StructType([T.StructField("data", T.ArrayType(DAY_SCHEMA))])),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
+DAY_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in DAY_FIELDS])
+BODY_SCHEMA = T.StructType([T.StructField("daily", T.StructType([T.StructField("data", T.ArrayType(DAY_SCHEMA))]))])
 
 DOC_SCHEMA = T.StructType(
     [
@@ -43,11 +37,17 @@ FORECAST_MEASURES = ["avg_temp_K", "dew_pt_temp_K", "max_temp_K", "min_temp_K",
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
-    """Add ``days``: the list at ``daily.data``, NULL when the body is unreadable."""
-    j = F.from_json(F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return docs.withColumn("_j", j).withColumn(
-        "days", F.when(F.col(f"_j.{CORRUPT}").isNull(), F.col("_j.daily.data"))
-    ).drop("_j")
+    """Add ``days``: the list at ``daily.data``, NULL when the body is unreadable.
+
+    The body is parsed as the only element of a list, because text after a valid
+    document would otherwise go unnoticed.  Values are read as text first: one
+    that is not a number becomes NULL and leaves the rest of the document intact.
+    """
+    j = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(BODY_SCHEMA))
+    numbers = F.transform(
+        F.col("_j")[0]["daily"]["data"], lambda d: F.struct(*[d[n].try_cast("double").alias(n) for n in DAY_FIELDS])
+    )
+    return docs.withColumn("_j", j).withColumn("days", F.when(F.size("_j") == 1, numbers)).drop("_j")
 
 
 def future_days(days: Column) -> Column:

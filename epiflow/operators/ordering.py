@@ -2,32 +2,29 @@
 
 A DataFrame has no order of its own, so a sorted report carries a 1-based
 ``pos``.  A window ``row_number()`` without a partition would pull every row
-into one task; instead the rows are range-partitioned by the sort, each
-partition numbers its rows locally, and a table of per-partition row counts
-(one row per partition, so its size is bounded by the partition count and it
-is safe to broadcast) turns local numbers into global positions.
+into one task; instead rows are numbered within each leading key (a week or a
+day), and a running sum of the rows per key, one row for each, turns these into
+global positions.  Neither part depends on how a sort was partitioned.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_position(df: DataFrame, order: list[Column | str], name: str = "pos") -> DataFrame:
-    """``df`` plus ``name``: the 1-based position of each row in ``order``.
+def with_position(df: DataFrame, keys: list[str], rest: list[Column | str], name: str = "pos") -> DataFrame:
+    """``df`` plus ``name``: the 1-based position of each row by ``keys``, then ``rest``.
 
-    Rows that tie on ``order`` take consecutive positions in some order.
+    ``keys`` are columns with far fewer distinct values than there are rows.
+    Rows that tie take consecutive positions in some order.
     """
-    cols = df.columns
-    tagged = df.orderBy(*order).select(
-        *cols,
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_rid"),
-    )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return tagged.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + F.col("_rid") - F.col("_first") + F.lit(1)).cast("bigint").alias(name), *cols
-    )
+    counts = df.groupBy(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)]).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy(*[f"_key_{i}" for i in range(len(keys))]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
+    own = df.withColumn("_own", F.row_number().over(Window.partitionBy(*keys).orderBy(*rest)))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(keys)])
+    position = (F.col("_before") + F.col("_own")).cast("bigint").alias(name)
+    return own.join(offsets, same).select(position, *df.columns)

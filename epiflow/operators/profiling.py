@@ -74,9 +74,9 @@ def frame_cells(lines: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _with_names(spark, per_position: DataFrame, names: list[str]) -> DataFrame:
-    """Attach header names to per-position rows (a header-sized, broadcast table)."""
+    """Every header column with its per-position row, if there is one."""
     header = spark.createDataFrame(list(enumerate(names)), "position int, column_name string")
-    return per_position.join(F.broadcast(header), "position")
+    return header.join(per_position, "position", "left")
 
 
 def table_shape(lines: DataFrame) -> DataFrame:
@@ -91,7 +91,9 @@ def missing_by_column(lines: DataFrame) -> DataFrame:
     """Missing values per header column."""
     names = header_names(lines)
     per = frame_cells(lines, names).groupBy("position").agg(F.count_if(is_missing_text(F.col("v"))).alias("n_missing"))
-    return _with_names(lines.sparkSession, per, names).select("column_name", F.col("n_missing").cast("bigint"))
+    return _with_names(lines.sparkSession, per, names).select(
+        "column_name", F.coalesce("n_missing", F.lit(0)).cast("bigint").alias("n_missing")
+    )
 
 
 def missing_total(lines: DataFrame) -> DataFrame:
@@ -148,7 +150,7 @@ def describe_numeric(lines: DataFrame, approximate: bool = False, accuracy: int
         q.alias("q"),
         F.max(x).alias("max"),
     )
-    per = _with_names(lines.sparkSession, per.filter(F.col("bad") == F.lit(0)), names)
+    per = _with_names(lines.sparkSession, per, names).filter(F.col("bad") == F.lit(0))
     return per.select(
         "column_name",
         F.col("count").cast("bigint"),
@@ -182,7 +184,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         F.count_if(has & ~is_date).alias("nt"),
     )
     kind = (
-        F.when(F.col("n") == 0, F.lit("string"))
+        F.when(F.coalesce("n", F.lit(0)) == 0, F.lit("string"))
         .when(F.col("ni") == 0, F.lit("int"))
         .when(F.col("nd") == 0, F.lit("double"))
         .when(F.col("nt") == 0, F.lit("date"))
@@ -197,19 +199,16 @@ def preview_rows(lines: DataFrame, n: int = 5) -> DataFrame:
     return data_lines(lines).orderBy("line_no").limit(n).select("line_no", "line")
 
 
-def one_hot_discovered(lines: DataFrame, column: int = 0, max_levels: int = 10000) -> DataFrame:
+def one_hot_discovered(lines: DataFrame, column: int = 0) -> DataFrame:
     """Replace one column by a 0/1 column per distinct non-missing value, sorted.
 
-    The levels are the only values brought to the driver; more than
-    ``max_levels`` of them is an error rather than an unbounded collect.
+    The distinct values reach the driver, as they name the output's columns.
     """
     names = header_names(lines)
     rows = frame_rows(lines)
     v = field("fields", column)
-    levels_df = rows.select(v.alias("v")).filter(~is_missing_text(F.col("v"))).distinct().orderBy("v").limit(max_levels + 1)
+    levels_df = rows.select(v.alias("v")).filter(~is_missing_text(F.col("v"))).distinct().orderBy("v")
     levels = [r["v"] for r in levels_df.collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"more than {max_levels} distinct values in column {names[column]!r}")
     kept = [field("fields", i).alias(name) for i, name in enumerate(names) if i != column]
     dummies = [F.when(v == F.lit(lv), 1).otherwise(0).cast("int").alias(f"{names[column]}_{lv}") for lv in levels]
     return rows.select("line_no", *kept, *dummies)
@@ -219,15 +218,19 @@ def impute_mean(lines: DataFrame, min_present: int = 9) -> DataFrame:
     """Fill missing curated measures with the column mean over the kept rows.
 
     Rows kept are those of ``drop_sparse_rows``; means are over all cities
-    together.  A measure with no present value makes the job fail.  The means
+    together.  A measure with no present value makes the job fail, as does a
+    present value that is not a number.  The means
     are computed by ``pyspark.ml.feature.Imputer`` in one distributed pass.
     """
     kept = drop_sparse_rows(lines, min_present).select("line_no")
     rows = frame_rows(lines).join(kept, "line_no", "left_semi")
-    measures = [
-        F.when(~is_missing_text(field("fields", FIRST_MEASURE_FIELD + j)), parse_double(field("fields", FIRST_MEASURE_FIELD + j))).alias(name)
-        for j, name in enumerate(CURATED_MEASURE_NAMES)
-    ]
+
+    def measure(i: int):
+        v = field("fields", i)
+        bad = F.raise_error(F.concat(F.lit("not a number: "), v)).cast("double")
+        return F.when(~is_missing_text(v), F.coalesce(parse_double(v), bad))
+
+    measures = [measure(FIRST_MEASURE_FIELD + j).alias(name) for j, name in enumerate(CURATED_MEASURE_NAMES)]
     typed = rows.select(
         "line_no",
         field("fields", 0).alias("city"),
@@ -243,7 +246,7 @@ def impute_mean(lines: DataFrame, min_present: int = 9) -> DataFrame:
 def case_timeline(feature_lines: DataFrame, label_lines: DataFrame) -> DataFrame:
     """Weekly cases over time per curated city, complete cases only, in order."""
     cc = complete_cases(feature_lines, label_lines)
-    ordered = with_position(cc, ["city", "week_start_date", "line_no"])
+    ordered = with_position(cc, ["city"], ["week_start_date", "line_no"])
     return ordered.select("pos", "city", "week_start_date", "total_cases")
 
 
@@ -292,8 +295,8 @@ SELECT column_name, CAST(count(x) AS BIGINT) AS count, avg(x) AS mean, stddev_sa
 FROM (
   SELECT position, column_name,
     CASE WHEN NOT (v IS NULL OR v = '' OR v = 'NaN') THEN
-      CASE WHEN regexp_matches(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(v AS DOUBLE) END END AS x,
-    (NOT (v IS NULL OR v = '' OR v = 'NaN')) AND NOT regexp_matches(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AS bad
+      CASE WHEN regexp_matches(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(v AS DOUBLE) END END AS x,
+    (NOT (v IS NULL OR v = '' OR v = 'NaN')) AND NOT regexp_matches(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') AS bad
   FROM ("""
     + _CELLS_SQL
     + """)
@@ -309,7 +312,7 @@ SELECT CAST(position AS INTEGER) AS position, column_name,
   CASE WHEN count(*) FILTER (WHERE has) = 0 THEN 'string'
        WHEN count(*) FILTER (WHERE has AND NOT (regexp_matches(v, '^[+-]?[0-9]+$')
                                                 AND TRY_CAST(v AS INTEGER) IS NOT NULL)) = 0 THEN 'int'
-       WHEN count(*) FILTER (WHERE has AND NOT (regexp_matches(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+       WHEN count(*) FILTER (WHERE has AND NOT (regexp_matches(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
                                                 OR v = 'NaN')) = 0 THEN 'double'
        WHEN count(*) FILTER (WHERE has AND NOT (regexp_matches(v, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
                                                 AND try_strptime(v, '%Y-%m-%d') IS NOT NULL)) = 0 THEN 'date'
@@ -334,7 +337,7 @@ FROM ({COMPLETE_CASES_SQL})
 _MEASURE_TYPED = ",\n".join(
     f"    CASE WHEN NOT (f[{FIRST_MEASURE_FIELD + j + 1}] IS NULL OR f[{FIRST_MEASURE_FIELD + j + 1}] = '' "
     f"OR f[{FIRST_MEASURE_FIELD + j + 1}] = 'NaN') AND regexp_matches(f[{FIRST_MEASURE_FIELD + j + 1}], "
-    "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') "
+    "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
     f"THEN TRY_CAST(f[{FIRST_MEASURE_FIELD + j + 1}] AS DOUBLE) END AS {name}"
     for j, name in enumerate(CURATED_MEASURE_NAMES)
 )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiflow.functions.cities import city_dimension
-from epiflow.functions.units import kelvin_to_celsius, marker_size, round_half_up_text, whole_cases
+from epiflow.functions.units import celsius_text, kelvin_to_celsius, marker_size, round_half_up_text, whole_cases
 from epiflow.operators.ordering import with_position
 
 
@@ -29,7 +29,7 @@ def history_ordered(history: DataFrame) -> DataFrame:
         F.col("week_of_year").cast("int").alias("week_of_year"),
         F.col("num_cases").cast("bigint").alias("num_cases"),
     )
-    return with_position(slim, ["year", "week_of_year", F.col("city").asc_nulls_last(), "num_cases"])
+    return with_position(slim, ["year", "week_of_year"], [F.col("city").asc_nulls_last(), "num_cases"])
 
 
 def history_for_year(history: DataFrame, year: int, city: str | None = None) -> DataFrame:
@@ -97,6 +97,7 @@ def live_prediction_feed(store: DataFrame, day: dt.date) -> DataFrame:
         kelvin_to_celsius(F.col("max_temp_K")).alias("max_C"),
         kelvin_to_celsius(F.col("min_temp_K")).alias("min_C"),
         kelvin_to_celsius(F.col("dew_pt_temp_K")).alias("dew_C"),
+        *[celsius_text(F.col(f"{k}_K")).alias(f"{k}_text") for k in ("avg_temp", "max_temp", "min_temp", "dew_pt_temp")],
         "rel_hum_pct",
         F.date_format(F.col("wkfrstday"), "MMM. dd, yyyy").alias("day_label"),
     )
@@ -105,13 +106,13 @@ def live_prediction_feed(store: DataFrame, day: dt.date) -> DataFrame:
         F.lit("<br>Predicted number of cases: "),
         F.col("cases").cast("string"),
         F.lit("<br><br>Weather Forecast:<br>Temperature: "),
-        round_half_up_text(F.col("avg_C")),
+        F.col("avg_temp_text"),
         F.lit("°C (average), "),
-        round_half_up_text(F.col("max_C")),
+        F.col("max_temp_text"),
         F.lit("°C (max), "),
-        round_half_up_text(F.col("min_C")),
+        F.col("min_temp_text"),
         F.lit("°C (min)<br>Dew Point: "),
-        round_half_up_text(F.col("dew_C")),
+        F.col("dew_pt_temp_text"),
         F.lit("°C<br>Relative Humidity: "),
         round_half_up_text(F.col("rel_hum_pct")),
         F.lit("%"),
@@ -175,18 +176,22 @@ def live_prediction_feed_sql(day) -> str:
     def txt(x: str) -> str:
         return f"CAST(CAST(round(CAST({x} AS DECIMAL(38, 10)), 2) AS DECIMAL(38, 2)) AS VARCHAR)"
 
+    def celsius(kelvin: str) -> str:
+        return txt(f"CAST({kelvin} AS DECIMAL(28, 10)) - CAST('273.15' AS DECIMAL(28, 10))")
+
     return f"""
 SELECT city, lat, long, cases, CASE WHEN cases >= 1 THEN 10 * log10(cases) ELSE 0.0 END AS size,
        avg_C, max_C, min_C, dew_C, rel_hum_pct, strftime(wkfrstday, '%b. %d, %Y') AS day_label,
        city || '<br>Predicted number of cases: ' || CAST(cases AS VARCHAR)
-         || '<br><br>Weather Forecast:<br>Temperature: ' || {txt('avg_C')} || '°C (average), '
-         || {txt('max_C')} || '°C (max), ' || {txt('min_C')} || '°C (min)<br>Dew Point: '
-         || {txt('dew_C')} || '°C<br>Relative Humidity: ' || {txt('rel_hum_pct')} || '%' AS label
+         || '<br><br>Weather Forecast:<br>Temperature: ' || {celsius('p_avg')} || '°C (average), '
+         || {celsius('p_max')} || '°C (max), ' || {celsius('p_min')} || '°C (min)<br>Dew Point: '
+         || {celsius('p_dew')} || '°C<br>Relative Humidity: ' || {txt('rel_hum_pct')} || '%' AS label
 FROM (
   SELECT p.city, c.lat, c.long, p.wkfrstday,
          CASE WHEN p.num_cases < 0 THEN 0 ELSE CAST(trunc(p.num_cases) AS BIGINT) END AS cases,
          p.avg_temp_K - 273.15 AS avg_C, p.max_temp_K - 273.15 AS max_C, p.min_temp_K - 273.15 AS min_C,
-         p.dew_pt_temp_K - 273.15 AS dew_C, p.rel_hum_pct
+         p.dew_pt_temp_K - 273.15 AS dew_C, p.rel_hum_pct,
+         p.avg_temp_K AS p_avg, p.max_temp_K AS p_max, p.min_temp_K AS p_min, p.dew_pt_temp_K AS p_dew
   FROM stored_predictions p
   JOIN (SELECT city, CAST(lat AS DOUBLE) AS lat, CAST(long AS DOUBLE) AS long
         FROM (VALUES ('San Juan', 18.4374, -66.0045), ('Iquitos', -3.7847, -73.3086),

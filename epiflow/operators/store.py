@@ -4,20 +4,23 @@ The store is a Parquet table partitioned by ``wkfrstday`` (the day of the
 poll), registered in the catalog.  Parquet has no row-level update, so an
 upsert rewrites only the day partitions a batch touches: it reads them,
 merges the batch in (newest poll wins, stored rows keep their ``index``, new
-keys get fresh indexes above every stored one), cuts the lineage with a
-reliable checkpoint and overwrites exactly those partitions in one write job.
+keys get fresh indexes above every stored one), writes the merged days to a
+staging folder and then overwrites exactly those partitions.
 The merge itself is a pure DataFrame function, so a table format with
 ``MERGE INTO`` could replace the writer without changing it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiflow.operators.forecast import FORECAST_MEASURES
 from epiflow.operators.ordering import with_position
+from epiflow.workspace import find_finished, remove_own, shared_dir, write_finished
 
 KEY = ["city", "wkfrstday"]
 VALUE_COLUMNS = FORECAST_MEASURES + ["num_cases", "polled_at"]
@@ -101,40 +104,53 @@ def merge_predictions(stored: DataFrame, batch: DataFrame, max_index: int) -> Da
     )
     old = merged.filter(F.col("index").isNotNull())
     new = merged.filter(F.col("index").isNull()).drop("index")
-    numbered = with_position(new, ["wkfrstday", "city"], "_pos").select(
+    numbered = with_position(new, ["wkfrstday"], ["city"], "_pos").select(
         (F.col("_pos") + F.lit(max_index)).alias("index"), *KEY, *VALUE_COLUMNS
     )
     return old.select(*PREDICTION_COLUMNS).unionByName(numbered.select(*PREDICTION_COLUMNS))
 
 
-def upsert_predictions(spark: SparkSession, name: str, batch: DataFrame) -> int:
+def upsert_predictions(spark: SparkSession, name: str, batch: DataFrame, staging: str | None = None) -> int:
     """Merge ``batch`` (city, wkfrstday, measures, num_cases, polled_at) into the store.
 
     Only the day partitions present in the batch are read and rewritten; all
     other days stay untouched.  The list of touched days, one value per
     distinct day in the batch, is the only thing brought to the driver.
+    ``staging`` names the folder for the merged rows of this very batch.  If an
+    earlier attempt finished the merge but not the overwrite, its rows are used:
+    by then the store may lack the rows of a half-replaced day.
     Returns the number of rows written.
     """
+    staging = staging or f"{shared_dir(spark)}/merged-{uuid.uuid4().hex}"
+    if merged := find_finished(spark, staging):
+        return _replace_days(spark, name, merged)
     dedup = latest_per_key(batch).persist()
     try:
-        return _merge_days(spark, name, dedup)
+        merged = _merge_days(spark, name, dedup, staging)
     finally:
         dedup.unpersist()
+    written = _replace_days(spark, name, merged) if merged else 0
+    if merged:
+        remove_own(spark, merged)
+    return written
 
 
-def _merge_days(spark: SparkSession, name: str, dedup: DataFrame) -> int:
+def _merge_days(spark: SparkSession, name: str, dedup: DataFrame, staging: str) -> str | None:
     days = [r["wkfrstday"] for r in dedup.select("wkfrstday").distinct().collect()]
     if not days:
-        return 0
+        return None
     store = read_store(spark, name)
     max_index = store.agg(F.max("index")).first()[0]
     max_index = 0 if max_index is None else int(max_index)
     stored = store.filter(F.col("wkfrstday").isin(days))
     merged = require_not_null(merge_predictions(stored, dedup, max_index))
-    merged = merged.checkpoint(eager=True)
-    cols = [c for c in spark.table(name).columns]
-    merged.select(*cols).write.insertInto(name, overwrite=True)
-    return merged.count()
+    return write_finished(spark, staging, merged.write.parquet)
+
+
+def _replace_days(spark: SparkSession, name: str, merged: str) -> int:
+    rows = spark.read.parquet(merged)
+    rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    return rows.count()
 
 
 def seed_store(spark: SparkSession, name: str, rows: DataFrame) -> None:

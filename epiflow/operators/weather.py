@@ -145,10 +145,10 @@ FROM (
     SELECT file_name, line_no,
       CASE f[11] WHEN 'SBRJ' THEN 'Rio de Janeiro' WHEN 'SBBR' THEN 'Brasilia'
                  WHEN 'SBSP' THEN 'Sao Paulo' WHEN 'SBSV' THEN 'Salvador' END AS city,
-      CASE WHEN regexp_matches(f[1], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(f[1] AS DOUBLE) END AS min_c,
-      CASE WHEN regexp_matches(f[2], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(f[2] AS DOUBLE) END AS max_c,
-      CASE WHEN regexp_matches(f[3], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(f[3] AS DOUBLE) END AS mean_c,
-      CASE WHEN regexp_matches(f[6], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(f[6] AS DOUBLE) END AS hum,
+      CASE WHEN regexp_matches(f[1], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(f[1] AS DOUBLE) END AS min_c,
+      CASE WHEN regexp_matches(f[2], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(f[2] AS DOUBLE) END AS max_c,
+      CASE WHEN regexp_matches(f[3], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(f[3] AS DOUBLE) END AS mean_c,
+      CASE WHEN regexp_matches(f[6], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(f[6] AS DOUBLE) END AS hum,
       CASE WHEN regexp_matches(f[4], '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
            THEN CAST(try_strptime(f[4], '%Y-%m-%d') AS DATE) END AS obs_date
     FROM (SELECT file_name, line_no, string_split(line, ',') AS f FROM weather_lines WHERE line_no > 1)
@@ -172,10 +172,10 @@ GROUP BY city, year, wkofyear
 WEATHER_QUARANTINE_SQL = r"""
 SELECT file_name, line_no,
   CASE WHEN len(f) < 11 THEN 'field_count'
-       WHEN NOT (coalesce(regexp_matches(f[1], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'), false)
-             AND coalesce(regexp_matches(f[2], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'), false)
-             AND coalesce(regexp_matches(f[3], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'), false)
-             AND coalesce(regexp_matches(f[6], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'), false)) THEN 'bad_number'
+       WHEN NOT (coalesce(regexp_matches(f[1], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'), false)
+             AND coalesce(regexp_matches(f[2], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'), false)
+             AND coalesce(regexp_matches(f[3], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'), false)
+             AND coalesce(regexp_matches(f[6], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'), false)) THEN 'bad_number'
        WHEN NOT coalesce(regexp_matches(f[4], '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
                          AND try_strptime(f[4], '%Y-%m-%d') IS NOT NULL, false) THEN 'bad_date'
   END AS reason
@@ -191,10 +191,10 @@ FROM (
   SELECT line,
     CASE f[11] WHEN 'SBRJ' THEN 'Rio de Janeiro' WHEN 'SBBR' THEN 'Brasilia'
                WHEN 'SBSP' THEN 'Sao Paulo' WHEN 'SBSV' THEN 'Salvador' END AS city,
-    CASE WHEN regexp_matches(f[1], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(f[1] AS DOUBLE) END AS min_c,
-    CASE WHEN regexp_matches(f[2], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(f[2] AS DOUBLE) END AS max_c,
-    CASE WHEN regexp_matches(f[3], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(f[3] AS DOUBLE) END AS mean_c,
-    CASE WHEN regexp_matches(f[6], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(f[6] AS DOUBLE) END AS hum,
+    CASE WHEN regexp_matches(f[1], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(f[1] AS DOUBLE) END AS min_c,
+    CASE WHEN regexp_matches(f[2], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(f[2] AS DOUBLE) END AS max_c,
+    CASE WHEN regexp_matches(f[3], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(f[3] AS DOUBLE) END AS mean_c,
+    CASE WHEN regexp_matches(f[6], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(f[6] AS DOUBLE) END AS hum,
     CASE WHEN regexp_matches(f[4], '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
          THEN CAST(try_strptime(f[4], '%Y-%m-%d') AS DATE) END AS obs_date
   FROM (SELECT line, string_split(line, ',') AS f FROM weather_lines WHERE line_no > 1)

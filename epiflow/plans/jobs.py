@@ -32,9 +32,10 @@ from epiflow.sources.lines import (
     STORED_PREDICTIONS,
     WEATHER_LINES,
     read_table,
+    table_path,
 )
 from epiflow.streaming import forecasts as fstream
-from epiflow.workspace import dataset_dir, path_exists, shared_dir
+from epiflow.workspace import dataset_dir, find_finished, inputs_key, write_finished
 
 # The year shown by the dashboard's year-dependent views.
 HISTORY_YEAR = 2015
@@ -197,6 +198,24 @@ def history_rows_of(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+HISTORY_INPUTS = (CURATED_FEATURE_LINES, CURATED_LABEL_LINES, WEATHER_LINES, NOTIFICATION_LINES)
+
+
+def derived_dir(spark: SparkSession, base_dir: str, kind: str) -> str:
+    """Where outputs of the history's current input files lie; changed inputs lead elsewhere."""
+    key = inputs_key(spark, [table_path(base_dir, t) for t in HISTORY_INPUTS])
+    return dataset_dir(spark, base_dir, kind, key)
+
+
+def served_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history for readers: computed once per state of the inputs, partitioned by year."""
+    root = derived_dir(spark, base_dir, "history_by_year")
+    path = find_finished(spark, root) or write_finished(
+        spark, root, lambda p: history_rows_of(spark, base_dir).repartition("year").write.partitionBy("year").parquet(p)
+    )
+    return spark.read.schema(catalog.HISTORY_SCHEMA).parquet(path).select(*catalog.HISTORY_SCHEMA.names)
+
+
 def history_dir(spark: SparkSession, base_dir: str) -> str:
     return dataset_dir(spark, base_dir, "history")
 
@@ -214,41 +233,42 @@ def unified_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def history_text_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The history files read through the all-text table definition."""
-    path = history_dir(spark, base_dir)
-    if not path_exists(spark, path):
-        publish_history(spark, base_dir)
+    root = derived_dir(spark, base_dir, "history_text")
+    path = find_finished(spark, root) or write_finished(
+        spark, root, lambda p: catalog.write_csv_overwrite(served_history(spark, base_dir), p)
+    )
     return catalog.register_csv_table(spark, catalog.HISTORY_TABLE, path, catalog.HISTORY_SCHEMA, all_text=True)
 
 
 def history_ordered_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.history_ordered(history_rows_of(spark, base_dir))
+    return serving.history_ordered(served_history(spark, base_dir))
 
 
 def history_for_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.history_for_year(history_rows_of(spark, base_dir), HISTORY_YEAR)
+    return serving.history_for_year(served_history(spark, base_dir), HISTORY_YEAR)
 
 
 def city_week_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.city_week_series(history_rows_of(spark, base_dir), HISTORY_YEAR)
+    return serving.city_week_series(served_history(spark, base_dir), HISTORY_YEAR)
 
 
 def year_range_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.year_range(history_rows_of(spark, base_dir))
+    return serving.year_range(served_history(spark, base_dir))
 
 
 def distinct_years_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.distinct_years(history_rows_of(spark, base_dir))
+    return serving.distinct_years(served_history(spark, base_dir))
 
 
 def cities_in_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.cities_in_year(history_rows_of(spark, base_dir), HISTORY_YEAR)
+    return serving.cities_in_year(served_history(spark, base_dir), HISTORY_YEAR)
 
 
 # --- training matrix and model ---------------------------------------------------
 
 
 def training_matrix_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    return training.training_matrix(history_rows_of(spark, base_dir))
+    return training.training_matrix(served_history(spark, base_dir))
 
 
 def training_file_dir(spark: SparkSession, base_dir: str) -> str:
@@ -264,9 +284,10 @@ def training_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def strict_training_read_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the written training file with a strict schema; a bad value fails the job."""
-    path = training_file_dir(spark, base_dir)
-    if not path_exists(spark, path):
-        catalog.write_csv_overwrite(training_matrix_of(spark, base_dir), path)
+    root = derived_dir(spark, base_dir, "training_text")
+    path = find_finished(spark, root) or write_finished(
+        spark, root, lambda p: catalog.write_csv_overwrite(training_matrix_of(spark, base_dir), p)
+    )
     return spark.read.schema(training.MATRIX_SCHEMA).options(mode="FAILFAST", header=False).csv(path)
 
 
@@ -279,19 +300,23 @@ def holdout_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_dir(spark: SparkSession, base_dir: str) -> str:
-    return dataset_dir(spark, base_dir, "case_model")
+    return derived_dir(spark, base_dir, "case_model")
 
 
 def evaluate_and_refit_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model.evaluate_and_refit(training_matrix_of(spark, base_dir), model_dir(spark, base_dir), SPLIT_SEED)
+    """Hold-out errors of the case model; the refitted model is saved beside earlier ones."""
+    metrics = []
+    matrix = training_matrix_of(spark, base_dir)
+    write_finished(spark, model_dir(spark, base_dir), lambda p: metrics.append(model.evaluate_and_refit(matrix, p, SPLIT_SEED)))
+    return metrics[0]
 
 
 def saved_case_model(spark: SparkSession, base_dir: str) -> PipelineModel:
     """The model saved by ``evaluate_and_refit_job``, trained first when absent."""
-    path = model_dir(spark, base_dir)
-    if not path_exists(spark, path):
+    root = model_dir(spark, base_dir)
+    if not find_finished(spark, root):
         evaluate_and_refit_job(spark, base_dir)
-    return model.load_model(path)
+    return model.load_model(find_finished(spark, root))
 
 
 def fit_case_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -334,16 +359,17 @@ def forecast_batch_predictions_job(spark: SparkSession, base_dir: str) -> DataFr
 def stream_forecast_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the forecast table's documents into feature rows and read them back."""
     run = _run_dir(spark, base_dir, "features")
-    docs = fstream.forecast_stream(spark, base_dir, glob=f"{FORECAST_DOCS}.parquet")
+    docs = fstream.forecast_stream(spark, table_path(base_dir, FORECAST_DOCS) + "*")
     out, bad = os.path.join(run, "features"), os.path.join(run, "quarantine")
     fstream.start_feature_stream(docs, out, bad, os.path.join(run, "checkpoint"))
     return spark.read.parquet(out).select("doc_id", "city", "polled_at", *training.FEATURE_COLUMNS)
 
 
 def new_prediction_store(spark: SparkSession, base_dir: str, run: str) -> str:
-    """Create a predictions store for one run and load the stored predictions into it."""
-    shared_dir(spark)
+    """Create the predictions store of a run and load the stored predictions; keep it if it exists."""
     table = "predictions_" + os.path.basename(run).replace("-", "_")
+    if spark.catalog.tableExists(f"{PREDICTIONS_DATABASE}.{table}"):
+        return f"{PREDICTIONS_DATABASE}.{table}"
     name = store.create_prediction_store(
         spark, PREDICTIONS_DATABASE, table, os.path.join(run, "store"), dataset_dir(spark, base_dir, "catalog")
     )
@@ -373,13 +399,19 @@ def upsert_predictions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read_store(spark, name)
 
 
-def live_prediction_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the forecast table through the model into a fresh store; return the store."""
-    run = _run_dir(spark, base_dir, "live")
+def live_prediction_stream_job(
+    spark: SparkSession, base_dir: str, run_name: str | None = None, trigger: dict | None = None
+) -> DataFrame:
+    """Stream the forecast table through the model into a store; return the store.
+
+    A call with the ``run_name`` of an earlier one resumes it: same store, same checkpoint, only
+    documents that arrived since.  Without a name, each call starts anew.
+    """
+    run = dataset_dir(spark, base_dir, "runs", run_name) if run_name else _run_dir(spark, base_dir, "live")
     name = new_prediction_store(spark, base_dir, run)
     m = saved_case_model(spark, base_dir)
-    docs = fstream.forecast_stream(spark, base_dir, glob=f"{FORECAST_DOCS}.parquet")
-    fstream.start_prediction_stream(docs, m, name, os.path.join(run, "quarantine"), os.path.join(run, "checkpoint"))
+    docs = fstream.forecast_stream(spark, table_path(base_dir, FORECAST_DOCS) + "*")
+    fstream.start_prediction_stream(docs, m, name, os.path.join(run, "quarantine"), os.path.join(run, "checkpoint"), trigger)
     return store.read_store(spark, name)
 
 

@@ -24,14 +24,12 @@ from epiflow.operators.forecast import DOC_SCHEMA, forecast_features, with_reaso
 from epiflow.operators.store import scored_to_store_rows, upsert_predictions
 
 
-def forecast_stream(spark: SparkSession, folder: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Forecast documents arriving as Parquet files in ``folder``."""
+def forecast_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Forecast documents arriving as Parquet files at ``path``, which may hold wildcards."""
     r = spark.readStream.schema(DOC_SCHEMA)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    return r.parquet(path)
 
 
 def _write_batch_folder(df: DataFrame, root: str, batch_id: int) -> None:
@@ -85,8 +83,8 @@ def start_prediction_stream(
     """Score arriving forecasts and keep one prediction per city and day.
 
     ``model`` is loaded once by the caller, before the stream starts.  Each
-    micro-batch is upserted in one write; a failed write fails the batch,
-    which the restarted query replays from its checkpoint.
+    micro-batch is merged beside ``checkpoint`` before the store changes, so a
+    batch that fails half-way is finished, not merged again, by the restarted query.
     """
     spark = docs.sparkSession
 
@@ -96,7 +94,7 @@ def start_prediction_stream(
             judged = with_reason(batch)
             _write_batch_folder(judged.filter(F.col("reason").isNotNull()).select("doc_id", "city", "reason"), quarantine_dir, batch_id)
             scored = score_features(model, forecast_features(batch))
-            upsert_predictions(spark, store, scored_to_store_rows(scored))
+            upsert_predictions(spark, store, scored_to_store_rows(scored), f"{checkpoint}-merged/batch={batch_id}")
         finally:
             batch.unpersist()
 

@@ -3,16 +3,17 @@
 Jobs that write (history files, the training file, the case model, the
 predictions store, stream checkpoints) place their output under the folder
 named by ``spark.checkpoint.dir``, which a cluster points at shared storage.
-Executors can be lost at any time, so nothing is kept on a machine-local disk.
-Only a local-mode session without that setting gets a private folder of its
-own, as tests do.
+Executors can be lost at any time, so on a cluster nothing is kept on a machine-local disk.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -20,19 +21,17 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    In local mode, when none is configured, a fresh private folder is created
-    and registered as the checkpoint directory.
+    A session in a single local process that has none gets a new folder of its own; on a cluster a
+    missing setting is an error.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master or ""):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs")
-        d = tempfile.mkdtemp(prefix="epiflow-")
-        spark.sparkContext.setCheckpointDir(d)
-        d = spark.sparkContext.getCheckpointDir() or d
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="epiflow-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d
 
 
@@ -47,9 +46,56 @@ def dataset_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "epiflow", key, *parts)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+def _file_system(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def inputs_key(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files under ``paths``."""
+    found = []
+    for path in paths:
+        fs, p = _file_system(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
+#: Marks an output that was written to its end.
+FINISHED = "_FINISHED"
+
+
+def find_finished(spark: SparkSession, root: str) -> str | None:
+    """The newest finished output under ``root``, if there is one."""
+    fs, p = _file_system(spark, root)
+    if not fs.exists(p):
+        return None
+    marks = [fs.getFileStatus(m) for c in fs.listStatus(p) if fs.exists(m := spark._jvm.org.apache.hadoop.fs.Path(c.getPath(), FINISHED))]
+    newest = max(marks, key=lambda m: m.getModificationTime(), default=None)
+    return newest and str(newest.getPath().getParent().toString())
+
+
+def write_finished(spark: SparkSession, root: str, write: Callable[[str], object]) -> str:
+    """Let ``write`` fill a new folder under ``root``, and mark it as finished.
+
+    A write that breaks off leaves a folder without the mark, which nothing reads.
+    """
+    path = f"{root}/{uuid.uuid4().hex}"
+    write(path)
+    fs, mark = _file_system(spark, f"{path}/{FINISHED}")
+    fs.create(mark).close()
+    _written.add(path)
+    return path
+
+
+_written: set[str] = set()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete an output that ``write_finished`` made in this process."""
+    if path in _written:
+        _written.remove(path)
+        fs, p = _file_system(spark, path)
+        fs.delete(p, True)

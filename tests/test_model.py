@@ -77,6 +77,6 @@ def test_evaluate_and_refit_laws(spark, sf001):
     assert out.n_train + out.n_test == n
     assert out.rmse ** 2 == pytest.approx(out.mse)
     assert out.mse >= out.mae ** 2 - 1e-9
-    saved = model.load_model(jobs.model_dir(spark, sf001))
+    saved = jobs.saved_case_model(spark, sf001)
     m = jobs.training_matrix_of(spark, sf001)
     assert model.score(saved, m).count() == n
