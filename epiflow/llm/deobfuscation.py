@@ -30,6 +30,8 @@ _CODE = {c: i + 1 for i, c in enumerate(_LETTERS)}
 _TABLE = bytes(_CODE.get(chr(b).lower(), 0) for b in range(256))
 _SIZE = 64
 _SMOOTH = 0.1
+#: Words whose reading a worker process remembers.
+KEPT_WORDS = 200_000
 
 SPACED = re.compile(r"(?<![^\s(\"'])(?:[^\s][ .*_-]){3,}[^\s](?![^\s.,;:?!)\"'])")
 _EDGES = ".,;:?\"'()[]{}<>*_-…«»“”"
@@ -111,7 +113,7 @@ class Restorer(dict):
         word = written.rstrip("!").strip(_EDGES)
         if len(word) <= 40 and disguised(word):
             word = decode(word, self._costs)
-        if len(self) > 500_000:
+        if len(self) > KEPT_WORDS:
             self.clear()
         self[written] = word
         return word

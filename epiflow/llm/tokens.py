@@ -23,7 +23,7 @@ WITH_SPACE = re.compile(f"[{WHITE}]*{_PIECE}|[{WHITE}]+")
 WORDS_ONLY = re.compile(_PIECE)
 
 #: Pieces kept between texts, and the longest piece worth keeping.
-KEPT_PIECES, KEPT_LENGTH = 1_000_000, 48
+KEPT_PIECES, KEPT_LENGTH = 600_000, 48
 
 
 class PieceEncoder(dict):

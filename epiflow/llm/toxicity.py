@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiflow.llm.deobfuscation import Restorer, trigram_costs, trigram_counts
+from epiflow.llm.deobfuscation import KEPT_WORDS, Restorer, trigram_costs, trigram_counts
 from epiflow.llm.storage import text_or_empty
 
 THRESHOLD = 0.7
-#: Labelled rows that the weights are fitted on, at most, and features among which they choose.
+#: Labelled rows that the model is fitted on, at most, and features among which it chooses.
 MAX_EXAMPLES, MAX_FEATURES = 20_000, 3_000
 PREFIXES = (4, 5, 6)
 
@@ -45,7 +45,7 @@ class _Scorer(dict):
         self.restorer, self.weights, self.bias = Restorer(model.costs), model.weights, model.bias
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 500_000:
+        if len(self) > KEPT_WORDS:
             self.clear()
         self[word] = weight = sum(self.weights.get(f, 0.0) for f in features(word))
         return weight
@@ -69,16 +69,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     """Learn from the labelled rows that are not held out.
 
     ``labels`` needs ``doc_id`` and ``toxic`` (0 or 1; other values and null ids don't count).
-    The letter model counts all documents, the choice of features all labelled ones; the weights
-    are fitted on at most ``max_examples`` of them, taken by a hash of the id. Without labels of
-    both kinds, every score is the share of toxic labels.
+    The letter model counts all documents. Features and weights come from at most ``max_examples``
+    labelled rows, taken by a hash of the id, so that they can be sent to wherever the texts are.
+    Without labels of both kinds, every score is the share of toxic labels.
     """
     spark = docs.sparkSession
     costs = trigram_costs(trigram_counts(docs))
     shared = spark.sparkContext.broadcast(costs)
     marked = labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).where(~is_held_out(F.col("doc_id")))
-    rows = rows.join(marked, "doc_id").select("doc_id", "text", "toxic")
+    marked = marked.where(F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
+    marked = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    rows = rows.join(F.broadcast(marked), "doc_id").select("doc_id", "text", "toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer, seen = Restorer(shared.value), (Counter(), Counter())
@@ -86,7 +88,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
             for text, toxic in zip(batch.column(1), batch.column(2).to_pylist()):
                 found = {f for word in restorer.words(text.as_py()) for f in features(word)}
                 seen[toxic].update(found | {""})
-        names = list(seen[1])
+        names = list(seen[0] | seen[1])
         columns = [pa.array(names), pa.array([seen[1][f] for f in names], pa.int64()), pa.array([seen[0][f] for f in names], pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, ["feature", "toxic", "clean"])
 
@@ -112,9 +114,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
             ]
             yield pa.RecordBatch.from_arrays([batch.column(2), pa.array(found, pa.list_(pa.int32()))], ["toxic", "found"])
 
-    share = min(1.0, max_examples / sum(n.values()))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
-    examples = rows.where(part).mapInArrow(present, "toxic int, found array<int>").limit(max_examples).collect()
+    examples = rows.mapInArrow(present, "toxic int, found array<int>").collect()
     weights, bias = _fit([r["found"] for r in examples], np.array([r["toxic"] for r in examples], float), len(names))
     return ToxicityModel(costs, {f: float(w) for f, w in zip(names, weights) if abs(w) > 1e-3}, bias)
 
