@@ -2,8 +2,7 @@
 
 Each piece goes where the sum of squared counts of open sequences per remaining gap becomes
 smallest (sum-of-squares packing). That keeps gaps of all sizes available, so that almost every
-sequence ends full. The shortest tenth of the pieces comes last, longest first, and fills what is
-left open.
+sequence ends full. The shortest pieces come last, longest first, and fill what is left open.
 """
 
 from __future__ import annotations
@@ -21,7 +20,8 @@ from epiflow.llm.tokens import piece_encoder, read_definition
 
 #: Pieces that one task packs by itself; each such set leaves a sequence or two not full.
 PIECES_PER_TASK = 50_000
-HELD_BACK = 0.1
+#: Shares of the pieces, the shortest, that may come last; the best of these packings counts.
+HELD_BACK = (0.1, 0.2, 1.0)
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -63,7 +63,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     return rows.mapInArrow(run, PIECE_SCHEMA + ", ids array<int>" * with_ids)
 
 
-def sum_of_squares_packing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def fewest_sequences(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best of the packings that hold back different shares of short pieces."""
+    packings = [sum_of_squares_packing(lengths, capacity, share) for share in HELD_BACK]
+    return min(packings, key=lambda p: p[0].max(initial=-1))
+
+
+def sum_of_squares_packing(lengths: np.ndarray, capacity: int, held_back: float) -> tuple[np.ndarray, np.ndarray]:
     """The sequence (from 0) and the offset in it for each length from 1 to ``capacity``.
 
     Placing a piece moves a sequence from one gap to a smaller one; the change of the sum of
@@ -71,7 +77,7 @@ def sum_of_squares_packing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarr
     before a new one.
     """
     order = np.random.default_rng(0).permutation(len(lengths))
-    short = lengths[order] < np.quantile(lengths, HELD_BACK) if len(lengths) else order > 0
+    short = lengths[order] <= np.quantile(lengths, held_back) if len(lengths) else order > 0
     late = order[short]
     order = np.concatenate([order[~short], late[np.argsort(-lengths[late], kind="stable")]])
     count = np.zeros(capacity + 1, np.int64)
@@ -115,7 +121,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         rows = list(batches)
         if rows:
             table = pa.Table.from_batches(rows)
-            sequence, offset = sum_of_squares_packing(table["length"].to_numpy(), capacity)
+            sequence, offset = fewest_sequences(table["length"].to_numpy(), capacity)
             table = table.append_column("sequence_id", pa.array(first + sequence)).append_column("offset", pa.array(offset))
             yield from table.to_batches(max_chunksize=10_000)
 
