@@ -50,8 +50,7 @@ def with_fields(lines: DataFrame, name: str = "fields", keep: tuple[str, ...] =
     The split happens once per line.  With a plain projection Catalyst would
     substitute the split expression into every filter conjunct that reads a
     field, splitting each line once per field; passing the array through a
-    one-element ``inline`` generator keeps it a single evaluated column, which
-    measured about 40% less CPU on the notification scan.
+    one-element ``inline`` generator keeps it a single evaluated column.
     """
     row = F.struct(*[F.col(c) for c in keep], split_fields("line").alias(name))
     return lines.select(F.inline(F.array(row)))
