@@ -138,6 +138,33 @@ def forecast_features(docs: DataFrame) -> DataFrame:
     return a.select("doc_id", "city", "polled_at", *city_indicators(F.col("city")), *rollup_measures(F.col("days")))
 
 
+def forecast_error_by_lead(docs: DataFrame) -> DataFrame:
+    """Mean absolute error of the forecasts, per city and number of days ahead.
+
+    What a day turned out to be is taken from the last poll of that day that describes it fully.
+    Of several accepted documents of one city and poll, the one with the lowest id counts. Forecasts
+    for days without an outcome are left out.
+    """
+    polls = accepted(docs).groupBy("city", "polled_at").agg(F.min_by("days", "doc_id").alias("days"))
+    complete = reduce(lambda a, b: a & b, [F.col("days")[0][n].isNotNull() for n in DAY_FIELDS])
+    outcomes = polls.where(complete).groupBy("city", F.to_date("polled_at").alias("day")).agg(
+        F.max_by(F.col("days")[0], "polled_at").alias("outcome")
+    )
+    ahead = polls.select("city", "polled_at", F.posexplode("days").alias("lead_days", "forecast")).where("lead_days > 0")
+    ahead = ahead.select("city", "lead_days", "forecast", F.date_add(F.to_date("polled_at"), F.col("lead_days")).alias("day"))
+
+    def error(name: str) -> Column:
+        return F.avg(F.abs(F.col("forecast")[name] - F.col("outcome")[name]))
+
+    return ahead.join(outcomes, ["city", "day"]).groupBy("city", "lead_days").agg(
+        F.count("*").alias("n_forecasts"),
+        error("temperatureMax").alias("temp_max_mae"),
+        error("temperatureMin").alias("temp_min_mae"),
+        error("dewPoint").alias("dew_point_mae"),
+        (error("humidity") * 100).alias("humidity_mae"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over ``forecast_docs``: each document with its
 # typed list of days (NULL when unreadable) and its rejection reason.
 _DOCS_SQL = """
@@ -192,3 +219,21 @@ SELECT doc_id, city, polled_at,
   CAST(city = 'Sao Paulo' AS INTEGER) AS city_Sao_Paulo, {_ROLLUP_COLUMNS}
 FROM ({_DOCS_SQL}) WHERE reason IS NULL
 """
+
+FORECAST_ERROR_BY_LEAD_SQL = f"""
+WITH polls AS (
+  SELECT city, polled_at, days FROM ({_DOCS_SQL}) WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY city, polled_at ORDER BY doc_id) = 1
+), outcomes AS (
+  SELECT city, CAST(polled_at AS DATE) AS day, days[1] AS o FROM polls
+  WHERE days[1].tmax IS NOT NULL AND days[1].tmin IS NOT NULL AND days[1].dew IS NOT NULL AND days[1].hum IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY city, day ORDER BY polled_at DESC) = 1
+), ahead AS (
+  SELECT city, CAST(i AS INTEGER) AS lead_days, days[i + 1] AS f, CAST(polled_at AS DATE) + CAST(i AS INTEGER) AS day
+  FROM (SELECT *, unnest(range(1, len(days))) AS i FROM polls)
+)
+SELECT city, lead_days, count(*) AS n_forecasts, avg(abs(f.tmax - o.tmax)) AS temp_max_mae, avg(abs(f.tmin - o.tmin)) AS temp_min_mae,
+  avg(abs(f.dew - o.dew)) AS dew_point_mae, avg(abs(f.hum - o.hum)) * 100 AS humidity_mae
+FROM ahead JOIN outcomes USING (city, day)
+GROUP BY city, lead_days
+"""

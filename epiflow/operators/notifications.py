@@ -8,7 +8,7 @@ quoted unit name has 13 fields and is rejected, as the loader always did.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiflow.functions.cities import GEOCODE_CITY, lookup
@@ -64,8 +64,12 @@ def clean_notifications(
 
 
 def _clean(lines: DataFrame, geocodes: dict[str, str] | None, origin: tuple[str, ...]) -> DataFrame:
-    geocodes = GEOCODE_CITY if geocodes is None else geocodes
-    p = _parsed(lines, origin).withColumn("city", lookup(F.col("geocode"), geocodes))
+    return counted(lines, lookup(F.col("geocode"), GEOCODE_CITY if geocodes is None else geocodes), origin)
+
+
+def counted(lines: DataFrame, city: Column, origin: tuple[str, ...] = ()) -> DataFrame:
+    """The well-formed notifications whose ``city``, computed from the column ``geocode``, is not NULL."""
+    p = _parsed(lines, origin).withColumn("city", city)
     kept = p.filter(
         (F.col("n_fields") == F.lit(N_FIELDS))
         & F.col("city").isNotNull()

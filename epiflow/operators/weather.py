@@ -8,7 +8,7 @@ ISO week keys; malformed lines are reported by ``weather_quarantine``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiflow.functions.cities import STATION_CITY, lookup
@@ -69,8 +69,16 @@ def clean_weather_readings(
 
 
 def _clean(lines: DataFrame, stations: dict[str, str] | None, origin: tuple[str, ...]) -> DataFrame:
-    stations = STATION_CITY if stations is None else stations
-    p = _parsed(lines, origin).withColumn("city", lookup(F.col("station"), stations))
+    return readings(lines, lookup(F.col("station"), STATION_CITY if stations is None else stations), origin)
+
+
+def readings(lines: DataFrame, city: Column, origin: tuple[str, ...] = ()) -> DataFrame:
+    """Typed readings of the well-formed lines whose ``city`` is not NULL.
+
+    ``city`` is computed from the column ``station``; pass that column itself to
+    get the readings of every station under its code.
+    """
+    p = _parsed(lines, origin).withColumn("city", city)
     kept = p.filter(
         (F.col("n_fields") >= F.lit(MIN_FIELDS))
         & F.col("city").isNotNull()
@@ -105,15 +113,26 @@ def weekly_weather(readings: DataFrame) -> DataFrame:
     stations are.
     """
     return readings.groupBy("city", "year", "wkofyear").agg(
-        F.avg("avg_temp_K").alias("avg_temp_K"),
-        F.when(F.count("*") == F.count("dew_pt_temp_K"), F.avg("dew_pt_temp_K")).alias("dew_pt_temp_K"),
-        F.max("max_temp_K").alias("max_temp_K"),
-        F.min("min_temp_K").alias("min_temp_K"),
-        F.avg("rel_hum_pct").alias("rel_hum_pct"),
-        F.avg("avg_temp_C").alias("avg_temp_C"),
+        *[m.alias(name) for name, m in weekly_measures(F.lit(True)).items()]
     )
 
 
+def weekly_measures(kept: Column) -> dict[str, Column]:
+    """The aggregates of a week's measures over the readings that are ``kept``."""
+    def of(name: str) -> Column:
+        return F.when(kept, F.col(name))
+
+    undefined = F.count_if(kept & F.col("dew_pt_temp_K").isNull())
+    return {
+        "avg_temp_K": F.avg(of("avg_temp_K")),
+        "dew_pt_temp_K": F.when(undefined == 0, F.avg(of("dew_pt_temp_K"))),
+        "max_temp_K": F.max(of("max_temp_K")),
+        "min_temp_K": F.min(of("min_temp_K")),
+        "rel_hum_pct": F.avg(of("rel_hum_pct")),
+        "avg_temp_C": F.avg(of("avg_temp_C")),
+    }
+
+
 def station_weekly_coverage(lines: DataFrame, stations: dict[str, str] | None = None) -> DataFrame:
     """How many reports each weekly weather row rests on.
 

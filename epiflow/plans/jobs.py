@@ -19,8 +19,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiflow.operators import curated, forecast, model, notifications, profiling, serving, store, training, weather
-from epiflow.plans import panel
+from epiflow.operators import curated, forecast, model, municipalities, notifications, profiling, register, serving, store, training, weather
+from epiflow.plans import changes, panel
 from epiflow.sources import catalog, landing
 from epiflow.sources.lines import (
     CURATED_FEATURE_LINES,
@@ -111,6 +111,23 @@ def surveillance_panel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return panel.surveillance_panel(_t(spark, base_dir, WEATHER_LINES), _t(spark, base_dir, NOTIFICATION_LINES))
 
 
+def weekly_panel_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.weekly_panel_changes(_t(spark, base_dir, WEATHER_LINES), _t(spark, base_dir, NOTIFICATION_LINES))
+
+
+def case_register_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return register.case_register(_t(spark, base_dir, NOTIFICATION_LINES))
+
+
+def endemic_channel_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return municipalities.endemic_channel(_t(spark, base_dir, NOTIFICATION_LINES), _t(spark, base_dir, MUNICIPALITY_LINES))
+
+
+def national_panel_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables = (NOTIFICATION_LINES, WEATHER_LINES, STATION_LINES, MUNICIPALITY_LINES)
+    return municipalities.national_panel(*[_t(spark, base_dir, t) for t in tables])
+
+
 # --- curated source --------------------------------------------------------------
 
 
@@ -350,6 +367,10 @@ def forecast_rollup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.forecast_rollup(_docs(spark, base_dir))
 
 
+def forecast_error_by_lead_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecast_error_by_lead(_docs(spark, base_dir))
+
+
 def forecast_batch_predictions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     m = saved_case_model(spark, base_dir)
     scored = fstream.score_features(m, forecast.forecast_features(_docs(spark, base_dir)))

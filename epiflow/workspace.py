@@ -15,7 +15,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,6 +35,14 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, for small results that are read several times."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def dataset_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """A folder for outputs derived from the tables under ``base_dir``.
 

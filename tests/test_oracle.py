@@ -2,8 +2,8 @@
 
 import pytest
 
-from epiflow.operators import curated, forecast, notifications, profiling, serving, training, weather
-from epiflow.plans import jobs, panel
+from epiflow.operators import curated, forecast, municipalities, notifications, profiling, register, serving, training, weather
+from epiflow.plans import changes, jobs, panel
 from epiflow.sources import landing
 from tests.oracle import assert_matches_sql
 
@@ -54,6 +54,11 @@ CASES = [
     (jobs.notification_duplicates_job, notifications.NOTIFICATION_DUPLICATES_SQL),
     (jobs.late_notifications_job, notifications.LATE_NOTIFICATIONS_SQL),
     (jobs.station_weekly_coverage_job, weather.STATION_WEEKLY_COVERAGE_SQL),
+    (jobs.case_register_job, register.CASE_REGISTER_SQL),
+    (jobs.endemic_channel_job, municipalities.ENDEMIC_CHANNEL_SQL),
+    (jobs.national_panel_job, municipalities.NATIONAL_PANEL_SQL),
+    (jobs.weekly_panel_changes_job, changes.WEEKLY_PANEL_CHANGES_SQL),
+    (jobs.forecast_error_by_lead_job, forecast.FORECAST_ERROR_BY_LEAD_SQL),
 ]
 
 
