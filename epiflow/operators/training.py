@@ -31,9 +31,13 @@ def encode_cities(df: DataFrame, city_col: str = "city") -> list:
     return city_indicators(F.col(city_col))
 
 
-def training_matrix(history: DataFrame) -> DataFrame:
-    """Indicators, measures and label; rows with a NULL or NaN value are dropped."""
+def training_matrix(history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Indicators, measures and label; rows with a NULL or NaN value are dropped.
+
+    ``keep`` names history columns to carry along; they may be NULL.
+    """
     m = history.select(
+        *keep,
         *encode_cities(history),
         *[F.col(c).cast("double").alias(c) for c in WEATHER_MEASURES],
         F.col("num_cases").cast("bigint").alias(LABEL_COLUMN),

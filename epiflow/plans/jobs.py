@@ -19,7 +19,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiflow.operators import curated, forecast, model, municipalities, notifications, profiling, register, serving, store, training, weather
+from epiflow.operators import curated, forecast, model, model_studies, municipalities, notifications, profiling, register, serving, store, training, weather
 from epiflow.plans import changes, panel
 from epiflow.sources import catalog, landing
 from epiflow.sources.lines import (
@@ -35,6 +35,7 @@ from epiflow.sources.lines import (
     table_path,
 )
 from epiflow.streaming import forecasts as fstream
+from epiflow.streaming import history as hstream
 from epiflow.workspace import dataset_dir, find_finished, inputs_key, write_finished
 
 # The year shown by the dashboard's year-dependent views.
@@ -233,6 +234,17 @@ def served_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(catalog.HISTORY_SCHEMA).parquet(path).select(*catalog.HISTORY_SCHEMA.names)
 
 
+def incremental_history_job(spark: SparkSession, base_dir: str, run_name: str | None = None) -> DataFrame:
+    """Take in the notification and weather lines as streams, and read the history published last.
+
+    A call with the ``run_name`` of an earlier one takes in only what arrived since.
+    """
+    run = dataset_dir(spark, base_dir, "runs", run_name) if run_name else _run_dir(spark, base_dir, "history")
+    lines = hstream.line_stream(spark, *[table_path(base_dir, t) + "*" for t in (WEATHER_LINES, NOTIFICATION_LINES)])
+    hstream.start_history_stream(lines, curated_panel_job(spark, base_dir), run)
+    return hstream.read_published(spark, run)
+
+
 def history_dir(spark: SparkSession, base_dir: str) -> str:
     return dataset_dir(spark, base_dir, "history")
 
@@ -342,6 +354,21 @@ def fit_case_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.describe_trees(spark, m)
 
 
+def yearly_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model_studies.yearly_backtest(served_history(spark, base_dir))
+
+
+def tune_case_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors of all settings; the model of the best one is saved apart from the regular case model."""
+    errors, best = model_studies.tune_case_model(training_matrix_of(spark, base_dir), SPLIT_SEED)
+    write_finished(spark, derived_dir(spark, base_dir, "tuned_case_model"), best.save)
+    return errors
+
+
+def missing_value_strategies_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model_studies.missing_value_strategies(_features(spark, base_dir), _labels(spark, base_dir), SPLIT_SEED)
+
+
 def score_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     m = saved_case_model(spark, base_dir)
     matrix = training_matrix_of(spark, base_dir)

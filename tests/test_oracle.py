@@ -54,6 +54,7 @@ CASES = [
     (jobs.notification_duplicates_job, notifications.NOTIFICATION_DUPLICATES_SQL),
     (jobs.late_notifications_job, notifications.LATE_NOTIFICATIONS_SQL),
     (jobs.station_weekly_coverage_job, weather.STATION_WEEKLY_COVERAGE_SQL),
+    (jobs.incremental_history_job, HISTORY),
     (jobs.case_register_job, register.CASE_REGISTER_SQL),
     (jobs.endemic_channel_job, municipalities.ENDEMIC_CHANNEL_SQL),
     (jobs.national_panel_job, municipalities.NATIONAL_PANEL_SQL),
