@@ -93,16 +93,20 @@ def notification_duplicates(lines: DataFrame, geocodes: dict[str, str] | None =
 
     Per city, year and week of the counted notifications: ``num_lines`` (the
     count used by the panel), ``distinct_lines`` (exact repeats counted once),
-    ``distinct_ids`` (non-empty ids counted once) and ``empty_ids``.  The
-    distinct counts are planned as a two-level aggregation keyed by the line
-    text, so a hot municipality's lines still spread over many tasks.
+    ``distinct_ids`` (non-empty ids counted once) and ``empty_ids``.
+
+    Equal lines are merged first, then the lines of an id, then the ids of a
+    week, so each line is shuffled at most once and a hot municipality's lines
+    spread over many tasks.
     """
-    rows = _clean(lines, geocodes, ("line",))
-    return rows.groupBy("city", "year", "wkofyear").agg(
-        F.count(F.lit(1)).alias("num_lines"),
-        F.count_distinct("line").alias("distinct_lines"),
-        F.count_distinct(F.when(F.col("notification_id") != F.lit(""), F.col("notification_id"))).alias("distinct_ids"),
-        F.count_if(F.coalesce(F.col("notification_id"), F.lit("")) == F.lit("")).alias("empty_ids"),
+    rows = _clean(lines, geocodes, ("line",)).withColumn("id", F.coalesce("notification_id", F.lit("")))
+    texts = rows.groupBy("city", "year", "wkofyear", "id", "line").agg(F.count("*").alias("n"))
+    ids = texts.groupBy("city", "year", "wkofyear", "id").agg(F.sum("n").alias("n"), F.count("*").alias("n_texts"))
+    return ids.groupBy("city", "year", "wkofyear").agg(
+        F.sum("n").alias("num_lines"),
+        F.sum("n_texts").alias("distinct_lines"),
+        F.count_if(F.col("id") != "").alias("distinct_ids"),
+        F.sum(F.when(F.col("id") == "", F.col("n")).otherwise(0)).alias("empty_ids"),
     )
 
 

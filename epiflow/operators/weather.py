@@ -142,10 +142,10 @@ def station_weekly_coverage(lines: DataFrame, stations: dict[str, str] | None =
     repeats has a less reliable mean.
     """
     r = _clean(lines, stations, ("line",))
-    return r.groupBy("city", "year", "wkofyear").agg(
-        F.count(F.lit(1)).alias("n_reports"),
-        F.count_distinct("obs_date").alias("n_days"),
-        F.count_distinct("line").alias("distinct_reports"),
+    texts = r.groupBy("city", "year", "wkofyear", "obs_date", "line").agg(F.count("*").alias("n"))
+    days = texts.groupBy("city", "year", "wkofyear", "obs_date").agg(F.sum("n").alias("n"), F.count("*").alias("n_texts"))
+    return days.groupBy("city", "year", "wkofyear").agg(
+        F.sum("n").alias("n_reports"), F.count("*").alias("n_days"), F.sum("n_texts").alias("distinct_reports")
     )
 
 

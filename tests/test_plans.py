@@ -42,3 +42,8 @@ def test_flagship_prunes_and_pushes_the_header_filter(spark, sf001):
 def test_city_dimension_is_broadcast(spark, sf001):
     plan = plan_of(jobs.live_prediction_feed_job(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.notification_duplicates_job, jobs.station_weekly_coverage_job])
+def test_distinct_counts_do_not_copy_rows(spark, sf001, job):
+    assert "Expand" not in job(spark, sf001)._jdf.queryExecution().toString()
