@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiflow.llm.components import connected_components
@@ -56,31 +56,35 @@ def simhashes(texts: Iterator[str], words: int) -> np.ndarray:
     return np.concatenate(result) if result else np.empty(0, np.uint64)
 
 
+def row_key() -> Column:
+    """Tells rows apart by id and text, also where an id repeats."""
+    return F.xxhash64("doc_id", "text")
+
+
 def fingerprint_documents(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and the fingerprint ``fp`` (as a signed long) of every row; null text is empty."""
+    """``doc_id``, ``row`` (its key) and the fingerprint ``fp`` (as a signed long) of every row.
+
+    A null text counts as empty.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fps = simhashes((t.as_py() for t in batch.column(1)), shingle_words)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            fps = simhashes((t.as_py() for t in batch.column(2)), shingle_words)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(fps.view(np.int64))], ["doc_id", "row", "fp"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fp long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row"), text_or_empty().alias("text"))
+    return rows.mapInArrow(run, "doc_id long, row long, fp long")
 
 
-def near_duplicate_documents(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """The near-duplicate cluster of every document.
+def _clustered(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """``doc_id``, ``row`` and ``fp`` of every row, and the ``first`` row of its cluster.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Documents link when their
-    fingerprints differ in at most ``radius`` bits. Returns one row per input row: ``doc_id``,
-    ``fingerprint`` (16 lower-case hex digits) and ``component_id``, the smallest id reachable over
-    links. Texts without words have fingerprint zero and link like any other. A row without id
-    takes part, but gives no cluster its name; a cluster without any id has a null name.
+    The first row has the smallest id; rows without id come last.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "simhash")
+    scratch = Scratch(docs.sparkSession, "simhash")
     rows = scratch.save(fingerprint_documents(docs, shingle_words), "fingerprints")
-    distinct = scratch.save(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    distinct = scratch.save(rows.groupBy("fp").agg(F.min(place).alias("first")), "distinct")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,20 +99,33 @@ def near_duplicate_documents(docs: DataFrame, shingle_words: int = 3, radius: in
     groups = near_groups(distinct.select("fp"), covering_masks(radius), radius, scratch)
     clusters = connected_components(groups.mapInArrow(links, "a long, b long"), scratch)
     named = distinct.join(clusters.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("cluster")
+        "fp", "first", F.coalesce("component", "fp").alias("cluster")
     )
-    names = named.groupBy("cluster").agg(F.min("first_id").alias("component_id"))
-    of_fp = named.join(names, "cluster").select("fp", "component_id")
-    return rows.join(of_fp, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    firsts = named.groupBy("cluster").agg(F.min("first").alias("first"))
+    return rows.join(named.select("fp", "cluster").join(firsts, "cluster").select("fp", "first"), "fp")
+
+
+def near_duplicate_documents(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """The near-duplicate cluster of every document.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Documents link when their
+    fingerprints differ in at most ``radius`` bits. Returns one row per input row: ``doc_id``,
+    ``fingerprint`` (16 lower-case hex digits) and ``component_id``, the smallest id reachable over
+    links. Texts without words have fingerprint zero and link like any other. A row without id
+    takes part, but gives no cluster its name; a cluster without any id has a null name.
+    """
+    found = _clustered(docs, shingle_words, radius)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Keep one document of each cluster: the one with the smallest id.
 
-    All columns stay as they are. Of repeated rows with the same id, all stay if that id names
-    its cluster, as do rows without id.
+    All columns stay as they are. Where an id repeats, each of its texts is judged by itself. Rows
+    that are equal in id and text count as one document and stay or go together. A row without id
+    stays if its cluster has no row with an id.
     """
-    own = free_name(docs, "of_document")
-    found = near_duplicate_documents(docs, shingle_words, radius)
-    gone = found.where("doc_id <> component_id").select(F.col("doc_id").alias(own)).distinct()
-    return docs.join(gone, docs["doc_id"] == gone[own], "left_anti")
+    own = free_name(docs, "own_key")
+    gone = _clustered(docs, shingle_words, radius).where(F.col("row") != F.col("first.row"))
+    gone = gone.select(F.col("row").alias(own)).distinct()
+    return docs.withColumn(own, row_key()).join(gone, own, "left_anti").select(docs.columns)
