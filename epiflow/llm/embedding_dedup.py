@@ -24,8 +24,8 @@ NEIGHBOURS, MOST_NEIGHBOURS = 10, 40
 #: Rows compared with each other at once, in the first lists and in a cluster.
 WINDOW, BLOCK = 256, 1024
 STARTS, MOST_ROUNDS = 3, 8
-#: Vectors whose links the audit finds by brute force, and the recall it asks for.
-AUDITED, LEAST_RECALL = 200, 0.99
+#: Vectors with links that the audit checks by brute force, those drawn at once, and the recall it asks for.
+AUDITED, MOST_AUDITED, LEAST_RECALL = 200, 4096, 0.99
 
 _PAIRS = "id long, near struct<sim:float,id:long>"
 
@@ -138,24 +138,39 @@ def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _recall(points: DataFrame, clusters: DataFrame, threshold: float) -> float:
-    """The share of the links of some vectors, found by brute force, that lie within clusters."""
-    asked = points.orderBy(F.xxhash64("id")).limit(AUDITED).select("id", "vector").collect()
-    ids = np.array([r["id"] for r in asked])
-    queries = np.array([r["vector"] for r in asked], float)
-    queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+    """The average share of a vector's links, found by brute force, that lie within clusters.
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = batch.column(0).to_numpy()
-            q, r = np.nonzero(queries @ _unit(batch.column(1)).T >= threshold)
-            found = ids[q] != own[r]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[q][found]), pa.array(own[r][found])], ["a", "b"])
-
-    true = points.select("id", "vector").mapInArrow(search, "a long, b long")
-    of = clusters.select(F.col("node").alias("a"), F.col("component").alias("ca"))
-    to = clusters.select(F.col("node").alias("b"), F.col("component").alias("cb"))
-    same = F.coalesce("ca", "a") == F.coalesce("cb", "b")
-    return true.join(of, "a", "left").join(to, "b", "left").agg(F.avg(same.cast("int"))).first()[0] or 1.0
+    Vectors are drawn until ``AUDITED`` of them have links, or none is left; without any link
+    nothing can be missed.
+    """
+    named = points.select("id", "vector").join(clusters.withColumnRenamed("node", "id"), "id", "left")
+    named = named.select("id", "vector", F.coalesce("component", "id").alias("cluster"), (F.shiftrightunsigned(F.xxhash64("id"), 1) / 2.0**63).alias("draw"))
+    n, drawn, share, linked, total = max(1, points.count()), 0.0, AUDITED, 0, 0.0
+    while drawn < 1 and linked < AUDITED:
+        end = drawn + share / n
+        asked = named.where((F.col("draw") >= drawn) & ((F.col("draw") < end) | F.lit(end >= 1))).collect()
+        drawn, share = end, min(2 * share, MOST_AUDITED)
+        if not asked:
+            continue
+        ids, own = (np.array([r[c] for r in asked], np.int64) for c in ("id", "cluster"))
+        queries = np.array([r["vector"] for r in asked], float)
+        queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+
+        def search(batches: Iterator[pa.RecordBatch], ids=ids, own=own, queries=queries) -> Iterator[pa.RecordBatch]:
+            links, within = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+            for batch in batches:
+                for lo in range(0, batch.num_rows, BLOCK):
+                    others, vectors, clusters = (batch.column(c).slice(lo, BLOCK) for c in range(3))
+                    near = (queries @ _unit(vectors).T >= threshold) & (ids[:, None] != others.to_numpy())
+                    links += near.sum(1)
+                    within += (near & (own[:, None] == clusters.to_numpy())).sum(1)
+            at = np.flatnonzero(links)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(links[at]), pa.array(within[at])], ["id", "links", "within"])
+
+        found = named.select("id", "vector", "cluster").mapInArrow(search, "id long, links long, within long")
+        found = found.groupBy("id").agg((F.sum("within") / F.sum("links")).alias("recall")).agg(F.count("*"), F.sum("recall")).first()
+        linked, total = linked + found[0], total + (found[1] or 0.0)
+    return total / linked if linked else 1.0
 
 
 def near_duplicate_embeddings(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from epiflow.llm.embedding_dedup import near_duplicate_embeddings
+from epiflow.llm.embedding_dedup import _recall, near_duplicate_embeddings
 from epiflow.llm.top_k import quantised, top_inner_products
 
 SCHEMA = "vec_id long, embedding array<float>, id string"
@@ -54,3 +54,16 @@ def test_embedding_clusters_against_all_pairs(spark, vectors):
     assert [found[i].component_id for i in range(len(links))] == group.tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i in (900, 901, 902, 903, 904))
     assert near_duplicate_embeddings(table(spark, vectors).limit(0)).count() == 0
+
+
+def test_audit_sees_rare_links_and_weighs_vectors_alike(spark):
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(1000, 32))
+    rows[:30] = rows[0] + 0.01 * rng.normal(size=(30, 32))
+    rows[31:50:2] = rows[30:50:2]
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "id long, vector array<float>")
+    none = spark.createDataFrame([], "node long, component long")
+    group = spark.createDataFrame([(i, 0) for i in range(1, 30)], none.schema)
+    assert _recall(points.where("id >= 30"), none, 0.95) == 0.0
+    assert _recall(points, group, 0.95) == pytest.approx(30 / 50)
+    assert _recall(points.where("id >= 50"), none, 0.95) == 1.0
