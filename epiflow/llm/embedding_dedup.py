@@ -2,9 +2,10 @@
 
 A neighbour of a neighbour is likely a neighbour. Starting from rough lists, every vector
 introduces the members of its neighbourhood to each other, round after round, and each keeps the
-closest it has met. Where lists are full of near duplicates, they are widened to the whole cluster,
-which is then compared completely, block by block. A brute-force audit measures recall; while it is
-too low, the search goes on with longer lists.
+closest it has met. Lists can fill up with near duplicates of one cluster, so the search is repeated
+for neighbours in other clusters until none is near enough. A brute-force audit measures recall;
+while it is too low, the search goes on with longer lists, and at last compares all vectors. Links
+are counted by comparing each cluster completely, block by block.
 """
 
 from __future__ import annotations
@@ -41,30 +42,32 @@ def _pairs(ids, sims, others) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), near], ["id", "near"])
 
 
-def _first_lists(points: DataFrame, dims: int, k: int) -> DataFrame:
-    """Closest rows among those next to each other in orders by random directions."""
+def _first_lists(points: DataFrame, dims: int, k: int, seed: int) -> DataFrame:
+    """Closest rows of other clusters among those next to each other in orders by random directions."""
     rounds = []
     n = max(2, points.count())
-    for start in range(STARTS):
+    for start in range(seed, seed + STARTS):
         directions = np.random.default_rng(start).normal(size=(dims, min(20, max(1, (n // WINDOW).bit_length())) + 1))
 
         def code(batches: Iterator[pa.RecordBatch], directions=directions) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 at = _unit(batch.column(1)) @ directions
                 side = (at[:, 1:] > 0) @ (1 << np.arange(at.shape[1] - 1))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(side + (np.tanh(at[:, 0]) + 1) / 2)], ["id", "vector", "place"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(side + (np.tanh(at[:, 0]) + 1) / 2)], ["id", "vector", "cluster", "place"])
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for lo in range(0, batch.num_rows, WINDOW):
                     ids = batch.column(0).slice(lo, WINDOW).to_numpy()
                     unit = _unit(batch.column(1).slice(lo, WINDOW))
-                    sims = unit @ unit.T
-                    np.fill_diagonal(sims, -2)
-                    best = np.argsort(-sims, axis=1)[:, : min(k, len(ids) - 1)]
-                    yield _pairs(np.repeat(ids, best.shape[1]), np.take_along_axis(sims, best, 1).ravel(), ids[best].ravel())
-
-        placed = points.select("id", "vector").mapInArrow(code, "id long, vector array<float>, place double")
+                    cluster = batch.column(2).slice(lo, WINDOW).to_numpy()
+                    sims = np.where(cluster[:, None] == cluster, -2, unit @ unit.T)
+                    best = np.argsort(-sims, axis=1)[:, :k]
+                    sims = np.take_along_axis(sims, best, 1)
+                    apart = sims > -2
+                    yield _pairs(np.repeat(ids, apart.sum(1)), sims[apart], ids[best][apart])
+
+        placed = points.select("id", "vector", "cluster").mapInArrow(code, "id long, vector array<float>, cluster long, place double")
         tasks = max(1, n // 8192)
         rounds.append(placed.repartitionByRange(tasks, "place").sortWithinPartitions("place", "id").mapInArrow(compare, _PAIRS))
     return rounds[0].union(rounds[1]).union(rounds[2])
@@ -76,28 +79,30 @@ def _closest(pairs: DataFrame, k: int) -> DataFrame:
     return lists.withColumn("least", F.when(F.size("near") == k, F.col("near")[k - 1]["sim"]).otherwise(-2.0).cast("float"))
 
 
-def _introduce(lists: DataFrame, points: DataFrame) -> DataFrame:
-    """Pairs of vectors that share a neighbour and are closer than what their lists end with.
+def _introduce(lists: DataFrame, points: DataFrame, known: DataFrame, turn: int) -> DataFrame:
+    """Pairs of different clusters that share a neighbour and are closer than what their lists end with.
 
-    Members of a neighbourhood, in both directions, are compared in sets of up to ``WINDOW``.
+    ``known`` has links found earlier, as ``a`` and ``b``; they lead on like those of the lists.
+    Members of a neighbourhood, in both directions, are compared in sets of up to ``WINDOW``, which
+    are mixed anew every turn.
     """
-    links = lists.select("id", F.explode("near.id").alias("other"))
-    members = links.select(F.col("id").alias("hub"), F.col("other").alias("id"))
-    members = members.union(links.select(F.col("other").alias("hub"), "id")).distinct()
-    rows = members.join(points.select("id", "vector").join(lists.select("id", "least"), "id"), "id").select("hub", "id", "least", "vector")
+    links = lists.select("id", F.explode("near.id").alias("other")).union(known.select("a", "b"))
+    members = links.select(F.col("other").alias("hub"), "id").union(links.select(F.col("id").alias("hub"), "other")).distinct()
+    least = F.coalesce("least", F.lit(-2.0).cast("float")).alias("least")
+    rows = points.select("id", "vector", "cluster").join(lists.select("id", "least"), "id", "left")
+    rows = members.join(rows, "id").select("hub", "id", least, "vector", "cluster", F.xxhash64("id", F.lit(turn)).alias("place"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hub, ids, least = (batch.column(c).to_numpy() for c in range(3))
-            unit = _unit(batch.column(3)).astype(np.float32)
+            unit, cluster = _unit(batch.column(3)).astype(np.float32), batch.column(4).to_numpy()
             edges = np.flatnonzero(np.diff(hub, prepend=hub[0] - 1, append=hub[-1] + 1)) if len(hub) else []
             a, sims, b = [], [], []
             for lo, end in zip(edges, edges[1:]):
                 for at in range(lo, end, WINDOW):
                     part = slice(at, min(end, at + WINDOW))
                     sim = unit[part] @ unit[part].T
-                    np.fill_diagonal(sim, -2)
-                    x, y = np.nonzero(sim > least[part, None])
+                    x, y = np.nonzero((sim > least[part, None]) & (cluster[part, None] != cluster[part]))
                     a.append(ids[part][x])
                     b.append(ids[part][y])
                     sims.append(sim[x, y])
@@ -105,7 +110,68 @@ def _introduce(lists: DataFrame, points: DataFrame) -> DataFrame:
                 found = np.unique(np.rec.fromarrays([np.concatenate(a), np.concatenate(b), np.concatenate(sims)]))
                 yield _pairs(found.f0, found.f2, found.f1)
 
-    return rows.repartition("hub").sortWithinPartitions("hub").mapInArrow(compare, _PAIRS)
+    return rows.repartition("hub").sortWithinPartitions("hub", "place").mapInArrow(compare, _PAIRS)
+
+
+def _links_between(points: DataFrame, threshold: float) -> DataFrame:
+    """Links that connect all clusters with near members, found by comparing every two vectors.
+
+    Every two blocks meet in a task of their own, which returns one link for two clusters.
+    """
+    blocks = -(-points.count() // (8 * BLOCK))
+    own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    dealt = points.select("id", "cluster", "vector", own.alias("own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+    dealt = dealt.select(F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "cluster", "vector")
+
+    def compare(table: pa.Table) -> pa.Table:
+        unit = _unit(table["vector"].combine_chunks())
+        ids, cluster = table["id"].to_numpy(), table["cluster"].to_numpy()
+        found: dict[tuple[int, int], tuple[int, int]] = {}
+        for lo in range(0, len(ids), WINDOW):
+            part = slice(lo, lo + WINDOW)
+            x, y = np.nonzero((unit[part] @ unit.T >= threshold) & (cluster[part, None] < cluster))
+            _, first = np.unique(np.stack([cluster[part][x], cluster[y]]), axis=1, return_index=True)
+            for i, j in zip(x[first] + lo, y[first]):
+                found[cluster[i], cluster[j]] = ids[i], ids[j]
+        a, b = zip(*found.values()) if found else ([], [])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return dealt.groupBy("low", "high").applyInArrow(compare, "a long, b long")
+
+
+def _clusters(points: DataFrame, dims: int, threshold: float, scratch: Scratch) -> DataFrame:
+    """``node`` and ``component`` of all vectors that are linked, the smallest of each aside."""
+    spark = points.sparkSession
+    links, clusters = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "node long, component long")
+    k, turn, search = NEIGHBOURS, 0, 0
+    while True:
+        named = points.select("id", "vector").join(clusters.withColumnRenamed("node", "id"), "id", "left")
+        named = scratch.save(named.select("id", "vector", F.coalesce("component", "id").alias("cluster")), f"named-{dims}-{search}")
+        lists = scratch.save(_closest(_first_lists(named, dims, k, STARTS * search), k), f"lists-{dims}-{turn}")
+        search += 1
+        before = 0.0
+        for _ in range(MOST_ROUNDS):
+            turn += 1
+            pairs = lists.select("id", F.explode("near").alias("near")).union(_introduce(lists, named, links, turn))
+            lists = scratch.save(_closest(pairs, k), f"lists-{dims}-{turn}")
+            scratch.drop(f"lists-{dims}-{turn - 1}")
+            after = lists.agg(F.sum(F.aggregate("near.sim", F.lit(0.0), lambda s, x: s + x))).first()[0] or 0.0
+            if after - before < 0.002 * abs(after):
+                break
+            before = after
+        near = lists.select(F.col("id").alias("a"), F.explode("near").alias("near")).where(F.col("near.sim") >= threshold - 1e-6)
+        fresh = scratch.save(near.select("a", F.col("near.id").alias("b")), f"links-{dims}-{search}")
+        turn += 1
+        if fresh.isEmpty():
+            if _recall(points, clusters, threshold) >= LEAST_RECALL:
+                return clusters
+            if k >= MOST_NEIGHBOURS:
+                links = links.union(_links_between(named, threshold))
+                return connected_components(links, Scratch(spark, "nn-links"))
+            k *= 2
+        else:
+            links = links.union(fresh)
+            clusters = connected_components(links, Scratch(spark, "nn-links"))
 
 
 def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
@@ -190,24 +256,7 @@ def near_duplicate_embeddings(vectors: DataFrame, threshold: float = 0.95) -> Da
     results = []
     for dims in [r[0] for r in same.select(F.size("vector")).distinct().collect()]:
         points = same.where(F.size("vector") == dims)
-        k, clusters = NEIGHBOURS, None
-        lists = scratch.save(_closest(_first_lists(points, dims, k), k), f"lists-{dims}-0")
-        turn = 0
-        while True:
-            for _ in range(MOST_ROUNDS):
-                turn += 1
-                before = lists.agg(F.sum(F.aggregate("near.sim", F.lit(0.0), lambda s, x: s + x))).first()[0] or 0.0
-                pairs = lists.select("id", F.explode("near").alias("near")).union(_introduce(lists, points))
-                lists = scratch.save(_closest(pairs, k), f"lists-{dims}-{turn}")
-                scratch.drop(f"lists-{dims}-{turn - 1}")
-                after = lists.agg(F.sum(F.aggregate("near.sim", F.lit(0.0), lambda s, x: s + x))).first()[0] or 0.0
-                if after - before < 0.002 * abs(after):
-                    break
-            links = lists.select(F.col("id").alias("a"), F.explode("near").alias("near")).where(F.col("near.sim") >= threshold - 1e-6)
-            clusters = connected_components(links.select("a", F.col("near.id").alias("b")), Scratch(spark, "nn-links"))
-            if k >= MOST_NEIGHBOURS or _recall(points, clusters, threshold) >= LEAST_RECALL:
-                break
-            k *= 2
+        clusters = _clusters(points, dims, threshold, scratch)
         named = points.join(clusters.withColumnRenamed("node", "id"), "id", "left").withColumn("cluster", F.coalesce("component", "id"))
         shared = clusters.select(F.col("component").alias("cluster")).distinct()
         counts = _link_counts(named.join(shared, "cluster").select("cluster", "id", "copies", "vector"), threshold)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from epiflow.llm.embedding_dedup import _recall, near_duplicate_embeddings
+from epiflow.llm.embedding_dedup import _links_between, _recall, near_duplicate_embeddings
 from epiflow.llm.top_k import quantised, top_inner_products
 
 SCHEMA = "vec_id long, embedding array<float>, id string"
@@ -67,3 +67,15 @@ def test_audit_sees_rare_links_and_weighs_vectors_alike(spark):
     assert _recall(points.where("id >= 30"), none, 0.95) == 0.0
     assert _recall(points, group, 0.95) == pytest.approx(30 / 50)
     assert _recall(points.where("id >= 50"), none, 0.95) == 1.0
+
+
+def test_full_lists_do_not_hide_other_clusters(spark):
+    rng = np.random.default_rng(8)
+    a, b, *_ = np.linalg.qr(rng.normal(size=(64, 2)))[0].T
+    sets = [a, 0.96 * a + np.sqrt(1 - 0.96**2) * b]
+    rows = np.concatenate([c + 0.002 * rng.normal(size=(60, 64)) for c in sets] + [rng.normal(size=(300, 64))])
+    found = {r.vec_id: r for r in near_duplicate_embeddings(table(spark, rows)).collect()}
+    assert {(found[i].component_id, found[i].n_links) for i in range(120)} == {(0, 119)}
+    assert all(found[i].n_links == 0 for i in range(120, 420))
+    apart = spark.createDataFrame([(i, rows[i].tolist(), i // 60 * 60) for i in range(120)], "id long, vector array<float>, cluster long")
+    assert [(r.a // 60, r.b // 60) for r in _links_between(apart, 0.95).collect()] == [(0, 1)]
