@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from epiflow.llm.storage import text_or_empty
 
 UNKNOWN = "und"
-#: Bytes of a language's dictionary, and the longest document that goes into one.
+#: Bytes of a language's dictionary, and the length above which a document goes into one last.
 DICTIONARY_BYTES, SAMPLE_CHARS = 131_072, 4_000
+#: Tasks that merge the texts found by all others.
+MERGING_TASKS = 8
 LEVEL = 9
 #: A margin in bytes, and as a share of the smallest size, below which an answer is unreliable.
 MARGIN_BYTES, MARGIN_SHARE = 3, 0.01
@@ -31,24 +33,65 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
+class _FirstTexts:
+    """The distinct texts of each language that come first and fill a dictionary of ``size`` bytes."""
+
+    def __init__(self, size: int) -> None:
+        self.size = size
+        self.texts: dict[str, dict[tuple[bool, int], bytes]] = {}
+        self._bytes: dict[str, int] = {}
+        self._last: dict[str, tuple[bool, int]] = {}
+
+    def add(self, batch: pa.RecordBatch) -> None:
+        langs, longs, hashes = (batch.column(c).to_pylist() for c in range(3))
+        for i, (lang, place) in enumerate(zip(langs, zip(longs, hashes))):
+            kept = self.texts.setdefault(lang, {})
+            if place not in kept and place < self._last.get(lang, (True, 1 << 63)):
+                kept[place] = batch.column(3)[i].as_py()
+                self._bytes[lang] = self._bytes.get(lang, 0) + len(kept[place])
+                if self._bytes[lang] > 2 * self.size:
+                    self._cut(lang)
+
+    def _cut(self, lang: str) -> None:
+        kept, total = {}, 0
+        for place, text in sorted(self.texts[lang].items()):
+            kept[place] = text
+            total += len(text)
+            if total >= self.size:
+                self._last[lang] = place
+                break
+        self.texts[lang], self._bytes[lang] = kept, total
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        for lang in self.texts:
+            self._cut(lang)
+            places, texts = list(self.texts[lang]), list(self.texts[lang].values())
+            columns = [pa.array([lang] * len(texts)), pa.array([p[0] for p in places]), pa.array([p[1] for p in places]), pa.array(texts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "long", "hash", "text"])
+
+
 def fit_dictionaries(docs: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
-    """A dictionary for every language: whole texts of a bounded sample of labelled documents.
+    """A dictionary for every language: its distinct labelled texts in hash order, until it is full.
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``. Held-out rows and rows without language don't
-    count. Of each language, a hash of the text picks about twice the bytes needed.
+    count. Long texts follow after all others. Each task passes on only what can fill a dictionary.
     """
-    size = F.octet_length("text")
     usable = docs.where(F.col("lang").isNotNull() & (F.col("text") != "") & ~is_held_out(F.col("doc_id")))
-    usable = usable.where(F.length("text") <= SAMPLE_CHARS).select(F.col("lang").cast("string").alias("lang"), "text")
-    totals = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.sum(size).alias("n")).collect()}
-    taken = F.lit(False)
-    for lang, n in totals.items():
-        part = int(min(1.0, 2 * dictionary_bytes / n) * 1_000_000)
-        taken |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part)
-    texts: dict[str, list[bytes]] = {lang: [] for lang in totals}
-    for row in usable.where(taken).distinct().orderBy(F.xxhash64("text")).toLocalIterator():
-        texts[row["lang"]].append(row["text"].encode("utf-8", "replace"))
-    return {lang: b"\n".join(t)[:dictionary_bytes] for lang, t in texts.items()}
+    start = F.substring("text", 1, dictionary_bytes).cast("binary").alias("text")
+    usable = usable.select(F.col("lang").cast("string").alias("lang"), (F.length("text") > SAMPLE_CHARS).alias("long"), F.xxhash64("text").alias("hash"), start)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _FirstTexts(dictionary_bytes)
+        for batch in batches:
+            found.add(batch)
+        yield from found.batches()
+
+    schema = "lang string, long boolean, hash long, text binary"
+    merged = usable.mapInArrow(first, schema).repartition(MERGING_TASKS).mapInArrow(first, schema)
+    texts: dict[str, dict[tuple[bool, int], bytes]] = {}
+    for row in merged.collect():
+        texts.setdefault(row["lang"], {})[row["long"], row["hash"]] = bytes(row["text"])
+    return {lang: b"\n".join(t for _, t in sorted(found.items()))[:dictionary_bytes] for lang, found in texts.items()}
 
 
 @functools.lru_cache(maxsize=1)
