@@ -14,6 +14,7 @@ from epiflow.llm import byte_bpe, language_id, packing, records, toxicity
 from epiflow.llm.embedding_dedup import near_duplicate_embeddings
 from epiflow.llm.line_dedup import drop_repeated_lines
 from epiflow.llm.passage_dedup import drop_repeated_passages
+from epiflow.llm.phrases import collocations
 from epiflow.llm.simhash_documents import near_duplicate_documents
 from epiflow.llm.storage import Scratch
 from epiflow.llm.tokens import tokenizer_file
@@ -81,3 +82,8 @@ def document_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's byte-pair ids and of what they decode to."""
     return byte_bpe.round_trip_digests(_documents(spark, base_dir), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def frequent_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_documents(spark, base_dir))
