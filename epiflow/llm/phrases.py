@@ -2,14 +2,18 @@
 
 Every phrase of up to three words gets a fingerprint: the difference of two prefix sums of a polynomial
 over the words' hashes (Rabin-Karp), for all places of a text at once. Each task counts its
-fingerprints and keeps a pointer to one occurrence of each; only these numbers are shuffled. Where a
-fingerprint is frequent over all tasks, its pointers are followed into the texts, and the counts are
-added up again by the words found there. So phrases that share a fingerprint never share a count, and
-no text of a rare phrase is ever built.
+fingerprints and keeps a pointer to one text that holds the phrase; only these numbers are shuffled.
+Where a fingerprint is frequent over all tasks, its pointer is followed, and the phrase is read from the
+text. No text of a rare phrase is ever built.
+
+Phrases that share a fingerprint don't share a count: within a task their words are compared, and between
+tasks 16 bits of a second polynomial tell them apart. The text must yield both.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
 from array import array
 from collections.abc import Iterator
 
@@ -34,7 +38,10 @@ WORDS_AT_ONCE, BYTES_PER_BUCKET = 3_000_000, 32 << 20
 _BREAK = b"\xff"
 _PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", _BREAK * 10)
 
-_COUNTED = {"lang": pa.string(), "size": pa.int32(), "bucket": pa.int64(), "fingerprints": pa.binary(), "keys": pa.binary(), "places": pa.binary(), "counts": pa.binary()}
+_COUNTED = pa.schema(
+    [("lang", pa.string()), ("size", pa.int32()), ("bucket", pa.int64())]
+    + [(name, pa.binary()) for name in ("fingerprints", "checks", "keys", "counts")]
+)
 
 
 def split_words(text: bytes) -> list[bytes]:
@@ -43,17 +50,50 @@ def split_words(text: bytes) -> list[bytes]:
 
 
 class _Words(dict):
-    """Numbers words from 1 and keeps their hashes; breaks are 0."""
+    """Numbers words from 1 and keeps two hashes of each; breaks are 0."""
 
     def __init__(self) -> None:
         super().__init__({_BREAK: 0})
-        self.hashes = array("Q", [0])
+        self.hashes, self.checks = array("Q", [0]), array("Q", [0])
 
     def __missing__(self, word: bytes) -> int:
         self[word] = n = len(self.hashes)
-        self.hashes.append(xxhash.xxh3_64_intdigest(word))
+        digest = xxhash.xxh3_128_intdigest(word)
+        self.hashes.append(digest & (1 << 64) - 1)
+        self.checks.append(digest >> 64)
         return n
 
+    def numbers(self, text: bytes) -> np.ndarray:
+        found = split_words(text)
+        return np.fromiter(map(self.__getitem__, found), np.int32, len(found))
+
+
+@functools.lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of the base and of its inverse."""
+    both = np.full((2, n), [[BASE], [BASE_INVERSE]], np.uint64)
+    both[:, 0] = 1
+    return tuple(np.cumprod(both, axis=1))
+
+
+class _Phrases:
+    """The words ``x`` with prefix sums, from which the fingerprints of all phrases of any size follow."""
+
+    def __init__(self, x: np.ndarray, words: _Words) -> None:
+        self.x = x
+        powers, self.back = (p[: len(x)] for p in _powers(max(1 << 16, 1 << len(x).bit_length())))
+        self.sums = [np.concatenate([[np.uint64(0)], np.cumsum(np.frombuffer(h, np.uint64)[x] * powers)]) for h in (words.hashes, words.checks)]
+
+    def of_size(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of all phrases of ``size`` words, with fingerprint and check value."""
+        count = max(0, len(self.x) - size + 1)
+        inside = np.ones(count, bool)
+        for i in range(size):
+            inside &= self.x[i : i + count] > 0
+        at = np.flatnonzero(inside)
+        fp, check = ((s[at + size] - s[at]) * self.back[at] for s in self.sums)
+        return at, fp ^ fp >> np.uint64(32), (check >> np.uint64(48)).astype(np.uint16)
+
 
 def _by_significance(numbers: np.ndarray) -> bytes:
     """32-bit numbers as all their lowest bytes, then the next ones: small numbers compress well so."""
@@ -64,70 +104,51 @@ def _numbers(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def _count(x: np.ndarray, size: int, sums: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Fingerprint, first place and count of every phrase of ``size`` words in ``x``.
+def _count(phrases: _Phrases, size: int) -> tuple[np.ndarray, ...]:
+    """Fingerprint, check value, first place and count of every phrase of ``size`` words.
 
     Places whose words differ from those at the first place with the same fingerprint count for themselves.
     """
-    inside = x[: len(x) - size + 1] > 0
-    for i in range(1, size):
-        inside &= x[i : len(x) - size + 1 + i] > 0
-    at = np.flatnonzero(inside)
+    at, fp, check = phrases.of_size(size)
     if not len(at):
-        return np.zeros(0, np.uint64), at, at
-    fp = (sums[at + size] - sums[at]) * back[at]
-    fp ^= fp >> np.uint64(32)
+        return fp, check, at, at
     order = np.argsort(fp)
-    fp, at = fp[order], at[order]
+    fp, check, at = fp[order], check[order], at[order]
     starts = np.flatnonzero(np.concatenate([[True], fp[1:] != fp[:-1]]))
     counts = np.diff(starts, append=len(fp))
-    first = np.minimum.reduceat(at, starts)
-    repeated = np.repeat(counts > 1, counts)
-    places, firsts = at[repeated], np.repeat(first, counts)[repeated]
-    other = np.zeros(len(places), bool)
+    first = starts
+    repeated = np.flatnonzero(np.repeat(counts > 1, counts))
+    group = np.repeat(np.arange(len(starts)), counts)[repeated]
+    other = np.zeros(len(repeated), bool)
     for i in range(size):
-        other |= x[places + i] != x[firsts + i]
+        other |= phrases.x[at[repeated] + i] != phrases.x[at[starts[group]] + i]
     if other.any():
-        group = np.repeat(np.arange(len(starts)), counts)[repeated][other]
-        counts = counts - np.bincount(group, minlength=len(counts))
-        return np.concatenate([fp[starts], fp[starts][group]]), np.concatenate([first, places[other]]), np.concatenate([counts, np.ones_like(group)])
-    return fp[starts], first, counts
+        counts = np.append(counts - np.bincount(group[other], minlength=len(counts)), np.ones(other.sum(), int))
+        first = np.append(first, repeated[other])
+    return fp[first], check[first], at[first], counts
 
 
-def _count_texts(lang: str, texts: list[np.ndarray], keys: list[tuple[int, int]], words: _Words, longest: int, buckets: int) -> Iterator[dict]:
+def _count_texts(lang: str, texts: list[np.ndarray], keys: list[int], words: _Words, longest: int, buckets: int) -> Iterator[dict]:
     """The phrases of some texts of a language, one row for each size and bucket that has any."""
     begins = np.cumsum([0] + [len(t) + 1 for t in texts])
-    x = np.zeros(begins[-1] + longest, np.int32)
+    x = np.zeros(begins[-1], np.int32)
     for begin, text in zip(begins.tolist(), texts):
         x[begin : begin + len(text)] = text
-    hashes = np.frombuffer(words.hashes, np.uint64)
-    powers, back = (np.full(len(x), factor, np.uint64) for factor in (BASE, BASE_INVERSE))
-    powers[0] = back[0] = 1
-    np.cumprod(powers, out=powers)
-    np.cumprod(back, out=back)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes[x] * powers)])
-    all_keys = np.array(keys, np.int64)
+    phrases, all_keys = _Phrases(x, words), np.array(keys, np.int64)
     for size in range(1, longest + 1):
-        fp, at, counts = _count(x, size, sums, back)
+        fp, check, at, counts = _count(phrases, size)
         bucket = (fp % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket << 40 | at)
-        fp, at, counts, bucket = fp[order], at[order], counts[order], bucket[order]
-        text = np.searchsorted(begins, at, "right") - 1
+        fp, check, at, counts, bucket = (c[order] for c in (fp, check, at, counts, bucket))
+        key = all_keys[np.searchsorted(begins, at, "right") - 1]
         edges = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(bucket)]
         for lo, hi in zip(edges, edges[1:]):
-            yield {
-                "lang": lang,
-                "size": size,
-                "bucket": int(bucket[lo]),
-                "fingerprints": fp[lo:hi].tobytes(),
-                "keys": all_keys[text[lo:hi]].tobytes(),
-                "places": _by_significance(at[lo:hi] - begins[text[lo:hi]]),
-                "counts": _by_significance(counts[lo:hi]),
-            }
+            packed = fp[lo:hi].tobytes(), check[lo:hi].tobytes(), key[lo:hi].tobytes(), _by_significance(counts[lo:hi])
+            yield dict(zip(_COUNTED.names, (lang, size, int(bucket[lo]), *packed)))
 
 
 def _counted(docs: DataFrame, longest: int, buckets: int) -> DataFrame:
-    """Counts and pointers of each task's phrases. ``docs`` has ``lang``, ``key``, ``key2`` and ``text``."""
+    """Counts and pointers of each task's phrases. ``docs`` has ``lang``, ``key`` and ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, held, total = _Words(), {}, 0
@@ -135,31 +156,27 @@ def _counted(docs: DataFrame, longest: int, buckets: int) -> DataFrame:
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, (texts, keys) in held.items():
                 rows = _count_texts(lang, texts, keys, words, longest, buckets)
-                while some := [row for _, row in zip(range(500), rows)]:
-                    yield pa.RecordBatch.from_pylist(some, pa.schema(_COUNTED))
+                while some := list(itertools.islice(rows, 200)):
+                    yield pa.RecordBatch.from_pylist(some, _COUNTED)
 
         for batch in batches:
-            for i, text in enumerate(batch.column(3)):
-                found = split_words(text.as_buffer().to_pybytes())
-                texts, keys = held.setdefault(batch.column(0)[i].as_py(), ([], []))
-                texts.append(np.fromiter(map(words.__getitem__, found), np.int32, len(found)))
-                keys.append((batch.column(1)[i].as_py(), batch.column(2)[i].as_py()))
-                total += len(found)
+            for lang, key, text in zip(*batch.columns):
+                texts, keys = held.setdefault(lang.as_py(), ([], []))
+                texts.append(words.numbers(text.as_buffer().to_pybytes()))
+                keys.append(key.as_py())
+                total += len(texts[-1])
                 if total > WORDS_AT_ONCE:
                     yield from counted()
                     words, held, total = _Words(), {}, 0
         yield from counted()
 
-    return docs.select("lang", "key", "key2", "text").mapInArrow(
-        run, "lang string, size int, bucket long, fingerprints binary, keys binary, places binary, counts binary"
+    return docs.select("lang", "key", "text").mapInArrow(
+        run, "lang string, size int, bucket long, fingerprints binary, checks binary, keys binary, counts binary"
     )
 
 
-_FOUND = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("key", pa.int64()), ("key2", pa.int64()), ("place", pa.int64()), ("n", pa.int64())])
-
-
 def _frequent(counted: DataFrame, least: int) -> DataFrame:
-    """The pointers and counts of all fingerprints that are frequent, and as size 0 the words in each group."""
+    """All frequent fingerprints with their counts and one pointer, and as size 0 the words in each group."""
 
     def run(table: pa.Table) -> pa.Table:
         def joined(name, read):
@@ -167,43 +184,53 @@ def _frequent(counted: DataFrame, least: int) -> DataFrame:
 
         lang, size = table["lang"][0].as_py(), table["size"][0].as_py()
         fp = joined("fingerprints", lambda b: np.frombuffer(b, np.uint64))
+        check = joined("checks", lambda b: np.frombuffer(b, np.uint16))
+        keys = joined("keys", lambda b: np.frombuffer(b, np.int64))
         counts = joined("counts", _numbers).astype(np.int64)
+        words = counts.sum()
         order = np.argsort(fp)
-        sorted_fp = fp[order]
-        starts = np.flatnonzero(np.concatenate([[True], sorted_fp[1:] != sorted_fp[:-1]]))
-        enough = np.add.reduceat(counts[order], starts) >= least
-        kept = np.sort(order[np.repeat(enough, np.diff(starts, append=len(fp)))])
-        keys = joined("keys", lambda b: np.frombuffer(b, np.int64).reshape(-1, 2))[kept]
-        found = [keys[:, 0], keys[:, 1], joined("places", _numbers)[kept].astype(np.int64), counts[kept]]
-        sizes = np.full(len(kept), size, np.int32)
+        new, differs = np.diff(fp[order]) != 0, np.diff(check[order]) != 0
+        if (differs & ~new).any():
+            order = np.lexsort((check, fp))
+            new = (np.diff(fp[order]) != 0) | (np.diff(check[order]) != 0)
+        starts = np.flatnonzero(np.append(True, new))
+        counts = np.add.reduceat(counts[order], starts)
+        enough = counts >= least
+        # The smallest key of each: so fewer texts have to be read.
+        found = [fp[order[starts]].view(np.int64), check[order[starts]].astype(np.int32), np.minimum.reduceat(keys[order], starts), counts]
+        found, sizes = [c[enough] for c in found], np.full(enough.sum(), size, np.int32)
         if size == 1:
-            sizes = np.append(sizes, np.int32(0))
-            found = [np.append(c, v) for c, v in zip(found, (0, 0, 0, counts.sum()))]
-        return pa.Table.from_arrays([pa.array([lang] * len(sizes), pa.string()), *map(pa.array, (sizes, *found))], schema=_FOUND)
+            found, sizes = [np.append(c, c.dtype.type(v)) for c, v in zip(found, (0, 0, 0, words))], np.append(sizes, np.int32(0))
+        return pa.table([pa.array([lang] * len(sizes), pa.string()), *map(pa.array, (sizes, *found))], ["lang", "size", "fp", "check", "key", "n"])
 
-    groups = counted.groupBy("lang", "size", "bucket")
-    return groups.applyInArrow(run, "lang string, size int, key long, key2 long, place long, n long")
+    return counted.groupBy("lang", "size", "bucket").applyInArrow(run, "lang string, size int, fp long, check int, key long, n long")
 
 
 def _read_phrases(texts: DataFrame) -> DataFrame:
-    """Follow the pointers ``wanted`` of each text: the phrases they lead to, with their counts."""
+    """The phrases of each text whose fingerprints are ``wanted``, with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Words()
         for batch in batches:
             for lo in range(0, batch.num_rows, 200):
-                lang, size, phrase, n = [], [], [], []
-                for name, text, wanted in zip(*[column.slice(lo, 200) for column in batch.columns]):
-                    words = split_words(text.as_buffer().to_pybytes())
-                    pointers = wanted.values
-                    for s, at, count in zip(*[pointers.field(c).to_pylist() for c in ("size", "place", "n")]):
-                        size.append(s)
-                        phrase.append(b" ".join(words[at : at + s]))
-                        n.append(count)
-                    lang += [name.as_py()] * len(pointers)
-                columns = [pa.array(lang, pa.string()), pa.array(size, pa.int32()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "n"])
-
-    return texts.select("lang", "text", "wanted").mapInArrow(run, "lang string, size int, phrase string, n long")
+                rows = []
+                for lang, text, wanted in zip(*[column.slice(lo, 200) for column in batch.columns]):
+                    text = text.as_buffer().to_pybytes()
+                    words, phrases, places = split_words(text), _Phrases(known.numbers(text), known), {}
+                    for w in wanted.as_py():
+                        size = w["size"]
+                        if size not in places:
+                            at, fp, check = phrases.of_size(size)
+                            places[size] = dict(zip(zip(fp.view(np.int64).tolist(), check.tolist()), at.tolist()))
+                        at = places[size].get((w["fp"], w["check"]))
+                        if at is not None:
+                            rows.append((lang.as_py(), size, b" ".join(words[at : at + size]).decode(), w["n"]))
+                if len(known) > 1_000_000:
+                    known = _Words()
+                columns = zip(*rows) if rows else [()] * 4
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.string(), pa.int64()))], ["lang", "size", "phrase", "a"])
+
+    return texts.select("lang", "text", "wanted").mapInArrow(run, "lang string, size int, phrase string, a long")
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, covered_percent: int = COVERED_PERCENT, most: int = MOST) -> DataFrame:
@@ -219,21 +246,16 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, co
     occurs at least ``covered_percent`` in a hundred times as often. ``n`` is the number of words in the language.
     """
     scratch = Scratch(docs.sparkSession, "phrases")
-    identity = [F.col("doc_id"), F.col("lang"), F.col("text")]
     keyed = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
-        F.xxhash64(*identity).alias("key"),
-        F.xxhash64(F.lit(1), *identity).alias("key2"),
+        F.xxhash64("doc_id", "lang", "text").alias("key"),
         text_or_empty().alias("text"),
     )
     size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     found = scratch.save(_frequent(_counted(keyed, longest, 1 + size // BYTES_PER_BUCKET), least), "found")
 
-    wanted = found.where("size > 0").groupBy("key", "key2", "size", "place").agg(F.sum("n").alias("n"))
-    wanted = wanted.groupBy("key", "key2").agg(F.collect_list(F.struct("size", "place", "n")).alias("wanted"))
-    texts = keyed.join(wanted, ["key", "key2"]).dropDuplicates(["key", "key2"])
-    phrases = _read_phrases(texts).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-    phrases = scratch.save(phrases, "phrases")
+    wanted = found.where("size > 0").groupBy("lang", "key").agg(F.collect_list(F.struct("size", "fp", "check", "n")).alias("wanted"))
+    phrases = scratch.save(_read_phrases(keyed.join(wanted, ["lang", "key"])).distinct(), "phrases")
 
     words = F.split("phrase", " ")
     cuts = phrases.where("size > 1").select("lang", "size", "phrase", "a", words.alias("words"), F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))

@@ -56,18 +56,19 @@ def test_phrases_equal_plain_counts(docs, longest, most):
 
 def test_phrases_with_one_fingerprint_keep_their_counts():
     r = random.Random(1)
-    texts = [phrases.split_words(" ".join(r.choice("abcdefgh.") for _ in range(200)).encode()) for _ in range(20)]
     words = phrases._Words()
-    numbers = [np.array([words[w] for w in t], np.int32) for t in texts]
+    texts = [words.numbers(" ".join(r.choice("abcdefgh.") for _ in range(200)).encode()) for _ in range(20)]
     for i in range(len(words.hashes)):
-        words.hashes[i] &= 3
-    found = Counter()
-    for row in phrases._count_texts("en", numbers, [(i, i) for i in range(len(texts))], words, 3, 5):
-        keys = np.frombuffer(row["keys"], np.int64).reshape(-1, 2)[:, 0].tolist()
-        for key, place, n in zip(keys, phrases._numbers(row["places"]).tolist(), phrases._numbers(row["counts"]).tolist()):
-            found[tuple(texts[key][place : place + row["size"]])] += n
-    spans = [tuple(t[i : i + size]) for t in texts for size in (1, 2, 3) for i in range(len(t) - size + 1)]
-    assert found == Counter(s for s in spans if b"\xff" not in s)
+        words.hashes[i] &= 1
+    x = np.concatenate([np.append(t, 0) for t in texts])
+    for size in (1, 2, 3):
+        spans = [tuple(x[i : i + size].tolist()) for i in range(len(x) - size + 1)]
+        found = Counter()
+        fp, check, at, counts = phrases._count(phrases._Phrases(x, words), size)
+        for place, n in zip(at.tolist(), counts.tolist()):
+            found[spans[place]] += n
+        assert found == Counter(s for s in spans if all(s)) and len(set(fp.tolist())) < len(found)
+        assert len(set(zip(fp.tolist(), check.tolist()))) == len(found)
 
 
 def test_no_texts(docs):
