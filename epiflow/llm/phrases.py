@@ -32,7 +32,7 @@ BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 #: Words counted together in a task, and bytes of text whose fingerprints share a group after the shuffle.
-WORDS_AT_ONCE, BYTES_PER_BUCKET = 3_000_000, 32 << 20
+WORDS_AT_ONCE, BYTES_PER_BUCKET = 2_000_000, 16 << 20
 
 #: Ends a piece of text; as a byte that UTF-8 never uses, it is no word.
 _BREAK = b"\xff"
