@@ -3,7 +3,7 @@
 A forecast document is a weather-service response: JSON with a list of days
 at ``daily.data``, today first, each day holding ``temperatureMax``,
 ``temperatureMin`` and ``dewPoint`` (Celsius) and ``humidity`` (a fraction).
-Everything here is a per-row expression (``from_json`` plus higher-order
+Everything here is a per-row expression (a ``VARIANT`` value plus higher-order
 array functions), so it needs no shuffle and runs unchanged on a batch or a
 stream.
 """
@@ -20,8 +20,6 @@ from epiflow.functions.cities import MODELLED_CITIES, city_indicators
 from epiflow.functions.units import KELVIN_OFFSET
 
 DAY_FIELDS = ["temperatureMax", "temperatureMin", "dewPoint", "humidity"]
-DAY_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in DAY_FIELDS])
-BODY_SCHEMA = T.StructType([T.StructField("daily", T.StructType([T.StructField("data", T.ArrayType(DAY_SCHEMA))]))])
 
 DOC_SCHEMA = T.StructType(
     [
@@ -39,15 +37,15 @@ FORECAST_MEASURES = ["avg_temp_K", "dew_pt_temp_K", "max_temp_K", "min_temp_K",
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Add ``days``: the list at ``daily.data``, NULL when the body is unreadable.
 
-    The body is parsed as the only element of a list, because text after a valid
-    document would otherwise go unnoticed.  Values are read as text first: one
-    that is not a number becomes NULL and leaves the rest of the document intact.
+    The body must be valid JSON to the letter. It is parsed as the only element of a list, because text
+    after a valid document would otherwise go unnoticed. Elements are typed one by one: whatever
+    an element is, it leaves the others intact, and what isn't a number in it becomes NULL.
     """
-    j = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(BODY_SCHEMA))
-    numbers = F.transform(
-        F.col("_j")[0]["daily"]["data"], lambda d: F.struct(*[d[n].try_cast("double").alias(n) for n in DAY_FIELDS])
-    )
-    return docs.withColumn("_j", j).withColumn("days", F.when(F.size("_j") == 1, numbers)).drop("_j")
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    listed = F.try_variant_get("_j", "$[0].daily.data", "array<variant>")
+    single = F.size(F.try_variant_get("_j", "$", "array<variant>")) == 1
+    numbers = F.transform(listed, lambda d: F.struct(*[F.try_variant_get(d, f"$.{n}", "double").alias(n) for n in DAY_FIELDS]))
+    return docs.withColumn("_j", whole).withColumn("days", F.when(single, numbers)).drop("_j")
 
 
 def future_days(days: Column) -> Column:

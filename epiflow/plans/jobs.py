@@ -14,10 +14,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from epiflow.operators import curated, forecast, model, model_studies, municipalities, notifications, profiling, register, serving, store, training, weather
 from epiflow.plans import changes, panel
@@ -34,6 +36,7 @@ from epiflow.sources.lines import (
     read_table,
     table_path,
 )
+from epiflow.streaming import cycles
 from epiflow.streaming import forecasts as fstream
 from epiflow.streaming import history as hstream
 from epiflow.workspace import dataset_dir, find_finished, inputs_key, write_finished
@@ -46,6 +49,8 @@ PREDICTION_DAY = dt.date(2017, 7, 2)
 SPLIT_SEED = 42
 # Lines shown by the preview.
 PREVIEW_LINES = 5
+# Time between two cycles of the live predictions.
+CYCLE_INTERVAL = "120 seconds"
 # Catalog database of the predictions store.
 PREDICTIONS_DATABASE = "epiflow_predictions"
 
@@ -447,20 +452,46 @@ def upsert_predictions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read_store(spark, name)
 
 
-def live_prediction_stream_job(
-    spark: SparkSession, base_dir: str, run_name: str | None = None, trigger: dict | None = None
-) -> DataFrame:
-    """Stream the forecast table through the model into a store; return the store.
+class LivePredictions(NamedTuple):
+    """A prediction stream: its query, the name of its store and the folder of its cycle log."""
+
+    query: StreamingQuery
+    store: str
+    cycles: str
+
+
+def start_live_predictions(
+    spark: SparkSession, base_dir: str, run_name: str | None = None, trigger: dict | None = None, wait: bool = True
+) -> LivePredictions:
+    """Stream the forecast table through the model into a store.
 
     A call with the ``run_name`` of an earlier one resumes it: same store, same checkpoint, only
-    documents that arrived since.  Without a name, each call starts anew.
+    documents that arrived since.  Without a name, each call starts anew.  Without a ``trigger``, the stream
+    ends when it has taken in what is there; with an interval and ``wait=False`` it runs until stopped.
     """
     run = dataset_dir(spark, base_dir, "runs", run_name) if run_name else _run_dir(spark, base_dir, "live")
     name = new_prediction_store(spark, base_dir, run)
     m = saved_case_model(spark, base_dir)
     docs = fstream.forecast_stream(spark, table_path(base_dir, FORECAST_DOCS) + "*")
-    fstream.start_prediction_stream(docs, m, name, os.path.join(run, "quarantine"), os.path.join(run, "checkpoint"), trigger)
-    return store.read_store(spark, name)
+    folders = [os.path.join(run, f) for f in ("quarantine", "checkpoint", "cycles")]
+    query = fstream.start_prediction_stream(docs, m, name, *folders[:2], trigger, wait, folders[2])
+    return LivePredictions(query, name, folders[2])
+
+
+def live_prediction_stream_job(spark: SparkSession, base_dir: str, run_name: str | None = None) -> DataFrame:
+    """The store after the stream has taken in the forecast table."""
+    return store.read_store(spark, start_live_predictions(spark, base_dir, run_name).store)
+
+
+def live_cycle_log_job(spark: SparkSession, base_dir: str, run_name: str | None = None, interval: str = CYCLE_INTERVAL) -> DataFrame:
+    """Run the live predictions at a set interval until all present documents are in; return the log of cycles."""
+    present = _docs(spark, base_dir).count()
+    live = start_live_predictions(spark, base_dir, run_name, {"processingTime": interval}, wait=False)
+    try:
+        cycles.wait_for_documents(live.query, present)
+    finally:
+        live.query.stop()
+    return cycles.read_cycles(spark, live.cycles)
 
 
 def predictions_for_day_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,14 +14,16 @@ arrival order.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.functions.units import clamp_non_negative
 from epiflow.operators.forecast import DOC_SCHEMA, forecast_features, with_reason
 from epiflow.operators.store import scored_to_store_rows, upsert_predictions
+from epiflow.streaming.cycles import write_cycle
 
 
 def forecast_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,22 +81,29 @@ def start_prediction_stream(
     checkpoint: str,
     trigger: dict | None = None,
     wait: bool = True,
+    cycles_dir: str | None = None,
 ):
     """Score arriving forecasts and keep one prediction per city and day.
 
     ``model`` is loaded once by the caller, before the stream starts.  Each
-    micro-batch is merged beside ``checkpoint`` before the store changes, so a
-    batch that fails half-way is finished, not merged again, by the restarted query.
+    micro-batch changes the store in one commit, which also notes the batch: one that
+    is replayed after a stop changes nothing.  With a ``trigger`` that never ends, such as
+    ``{"processingTime": "120 seconds"}``, pass ``wait=False``: the running query comes back, which the
+    caller can watch and stop.  ``cycles_dir`` is where each cycle is logged, see ``epiflow.streaming.cycles``.
     """
     spark = docs.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        started, seen = time.time(), Observation()
         batch = batch.persist()
         try:
-            judged = with_reason(batch)
-            _write_batch_folder(judged.filter(F.col("reason").isNotNull()).select("doc_id", "city", "reason"), quarantine_dir, batch_id)
+            counts = F.count(F.lit(1)).alias("n_docs"), F.count("reason").alias("n_rejected")
+            rejected = with_reason(batch).observe(seen, *counts).filter(F.col("reason").isNotNull())
+            _write_batch_folder(rejected.select("doc_id", "city", "reason"), quarantine_dir, batch_id)
             scored = score_features(model, forecast_features(batch))
-            upsert_predictions(spark, store, scored_to_store_rows(scored), f"{checkpoint}-merged/batch={batch_id}")
+            n_new = upsert_predictions(spark, store, scored_to_store_rows(scored), checkpoint, batch_id)
+            if cycles_dir and seen.get["n_docs"]:
+                write_cycle(spark, cycles_dir, batch_id, started, seen.get["n_docs"], seen.get["n_rejected"], n_new)
         finally:
             batch.unpersist()
 

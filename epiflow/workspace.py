@@ -54,7 +54,7 @@ def dataset_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "epiflow", key, *parts)
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
@@ -63,7 +63,7 @@ def inputs_key(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the names, sizes and times of all files under ``paths``."""
     found = []
     for path in paths:
-        fs, p = _file_system(spark, path)
+        fs, p = file_system(spark, path)
         files = fs.listFiles(p, True)
         while files.hasNext():
             f = files.next()
@@ -77,7 +77,7 @@ FINISHED = "_FINISHED"
 
 def find_finished(spark: SparkSession, root: str) -> str | None:
     """The newest finished output under ``root``, if there is one."""
-    fs, p = _file_system(spark, root)
+    fs, p = file_system(spark, root)
     if not fs.exists(p):
         return None
     marks = [fs.getFileStatus(m) for c in fs.listStatus(p) if fs.exists(m := spark._jvm.org.apache.hadoop.fs.Path(c.getPath(), FINISHED))]
@@ -92,18 +92,23 @@ def write_finished(spark: SparkSession, root: str, write: Callable[[str], object
     """
     path = f"{root}/{uuid.uuid4().hex}"
     write(path)
-    fs, mark = _file_system(spark, f"{path}/{FINISHED}")
+    fs, mark = file_system(spark, f"{path}/{FINISHED}")
     fs.create(mark).close()
-    _written.add(path)
+    note_written(path)
     return path
 
 
 _written: set[str] = set()
 
 
+def note_written(path: str) -> None:
+    """Remember a new folder that this process made, which ``remove_own`` may delete."""
+    _written.add(path)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete an output that ``write_finished`` made in this process."""
+    """Delete a folder that this process made; leave any other alone."""
     if path in _written:
         _written.remove(path)
-        fs, p = _file_system(spark, path)
+        fs, p = file_system(spark, path)
         fs.delete(p, True)

@@ -297,3 +297,37 @@ def test_approximate_quartiles_stay_within_rank_error(spark, sf001):
             target = (n - 1) * p
             ranks = [i for i, v in enumerate(vals) if v == q]
             assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n
+
+
+DAY = '{"temperatureMax": 30.5, "temperatureMin": 20, "dewPoint": "18.5", "humidity": 0.5}'
+
+
+@pytest.mark.parametrize(
+    "body, reason",
+    [
+        (f'{{"daily": {{"data": [{DAY}, {DAY}]}}}}', None),
+        (f'{{"daily": {{"data": [7, {DAY}]}}}}', None),
+        (f'{{"daily": {{"data": [null, {DAY}]}}}}', None),
+        (f'{{"daily": {{"data": ["today", {DAY}, {DAY}], "x": null}}}} \n', None),
+        (f"{{'daily': {{'data': [{DAY}, {DAY}]}}}}", "unreadable"),
+        (f'{{"daily": {{"data": [{DAY}, {DAY}], "x": NaN}}}}', "unreadable"),
+        (f'{{"daily": {{"data": [{DAY}, {DAY}]}}}} and more', "unreadable"),
+        (f'{{"daily": {{"data": [{DAY}, {DAY}]}}}}, 1', "unreadable"),
+        (f'{{"daily": {{"data": [{DAY}, {DAY}]', "unreadable"),
+        (f'{{"daily": {{"data": {DAY}}}}}', "unreadable"),
+        ('{"daily": {"data": null}}', "unreadable"),
+        ('{"daily": [1]}', "unreadable"),
+        ("[]", "unreadable"),
+        ("", "unreadable"),
+        ("7", "unreadable"),
+        (f'{{"daily": {{"data": [{DAY}]}}}}', "no_future_day"),
+        ('{"daily": {"data": []}}', "no_future_day"),
+        (f'{{"daily": {{"data": [{DAY}, 7]}}}}', "missing_field"),
+        (f'{{"daily": {{"data": [{DAY}, "rain", {DAY}]}}}}', "missing_field"),
+        (f'{{"daily": {{"data": [{DAY}, null]}}}}', "missing_field"),
+        (f'{{"daily": {{"data": [{DAY}, {DAY.replace("0.5}", "null}")}]}}}}', "missing_field"),
+    ],
+)
+def test_made_up_forecast_bodies_get_the_right_reason(spark, body, reason):
+    docs = spark.createDataFrame([(1, "Salvador", body)], "doc_id long, city string, body string")
+    assert forecast.with_reason(docs).first()["reason"] == reason

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from epiflow.operators import store
 from epiflow.operators.ordering import with_position
-from epiflow.workspace import find_finished
+from epiflow.sources.versions import KEPT_STATES, Versions
+from epiflow.workspace import note_written
 
 
 def test_positions_with_payload_over_many_partitions(spark, tmp_path):
@@ -40,24 +41,60 @@ def test_upsert_keeps_thousands_of_new_keys(spark, tmp_path):
     assert found.agg(F.count("*"), F.countDistinct("index"), F.max("index")).first()[:] == (6000, 6000, 6000)
 
 
-def test_upsert_that_failed_half_way_is_finished_by_the_next_attempt(spark, tmp_path, monkeypatch):
-    name, staging = new_store(spark, tmp_path, "replay"), str(tmp_path / "staging")
-    store.upsert_predictions(spark, name, predictions(spark, 30))
-    batch = predictions(spark, 60)
+def in_sql(spark, name):
+    return sorted(tuple(r) for r in spark.table(name).collect())
+
+
+def test_a_batch_of_several_days_is_seen_whole_or_not_at_all(spark, tmp_path, monkeypatch):
+    name = new_store(spark, tmp_path, "replay")
+    store.upsert_predictions(spark, name, predictions(spark, 30), "stream", 0)
+    before, batch = in_sql(spark, name), predictions(spark, 60)
+    assert before == sorted(tuple(r) for r in store.read_store(spark, name).collect()) and len(before) == 30
 
-    def lose_a_day(spark, name, merged):
-        day = spark.table(name).select("wkfrstday").first()[0]
-        spark.sql(f"ALTER TABLE {name} DROP PARTITION (wkfrstday = DATE '{day}')")
-        (tmp_path / "store" / f"wkfrstday={day}").exists() and spark.catalog.refreshTable(name)
-        raise OSError("made-up failure between delete and rename")
+    def stopped(*_):
+        assert in_sql(spark, name) == before
+        raise OSError("made-up stop between the last day and the commit")
 
     with monkeypatch.context() as m:
-        m.setattr(store, "_replace_days", lose_a_day)
+        m.setattr(store.Versions, "publish", stopped)
         with pytest.raises(OSError):
-            store.upsert_predictions(spark, name, batch, staging)
-    assert find_finished(spark, staging)
-    store.upsert_predictions(spark, name, batch, staging)
+            store.upsert_predictions(spark, name, batch, "stream", 1)
+    assert in_sql(spark, name) == before
+    assert [store.upsert_predictions(spark, name, batch, "stream", 1) for _ in range(2)] == [30, 30]
     found = store.read_store(spark, name)
     assert found.agg(F.count("*"), F.countDistinct("city"), F.countDistinct("index")).first()[:] == (60, 60, 60)
     kept = {r.city: r["index"] for r in found.collect()}
     assert sorted(kept[f"city {i}"] for i in range(30)) == list(range(1, 31))
+    assert in_sql(spark, name) == sorted(tuple(r) for r in found.collect())
+
+
+def test_an_upsert_reads_and_writes_only_the_days_it_touches(spark, tmp_path):
+    name = new_store(spark, tmp_path, "days")
+    store.upsert_predictions(spark, name, predictions(spark, 30))
+    days = tmp_path / "store" / "days"
+    untouched = days / "wkfrstday=2017-07-02"
+    for file in untouched.rglob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    batch = predictions(spark, 60).where("wkfrstday <> DATE'2017-07-02'")
+    assert store.upsert_predictions(spark, name, batch) == 20
+    assert sorted(len(list(d.iterdir())) for d in days.glob("wkfrstday=*")) == [1, 2, 2]
+
+
+def test_two_writers_of_one_state(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path / "v"))
+    first = versions.publish({**versions.latest(), "a": 1})
+    assert versions.latest() == first == {"number": 1, "a": 1}
+    versions.publish(first)
+    with pytest.raises(RuntimeError, match="another writer"):
+        versions.publish(first)
+
+
+def test_replaced_folders_go_if_this_process_made_them(spark, tmp_path):
+    versions, state = Versions(spark, str(tmp_path / "v")), {"number": 0}
+    folders = [tmp_path / f"data-{i}" for i in range(KEPT_STATES + 2)]
+    for i, folder in enumerate(folders):
+        folder.mkdir()
+        if i:
+            note_written(str(folder))
+        state = versions.publish(state, [str(folder)])
+    assert [f.exists() for f in folders] == [True, False] + [True] * KEPT_STATES

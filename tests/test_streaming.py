@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from epiflow.operators import forecast, store
 from epiflow.plans import jobs
 from epiflow.sources.lines import FORECAST_DOCS, STORED_PREDICTIONS, read_table
+from epiflow.streaming import cycles
 from epiflow.streaming import forecasts as fstream
 from tests.oracle import spark_bag
 
@@ -87,3 +88,38 @@ def test_replaying_the_same_documents_changes_nothing(spark, sf001, tmp_path):
     once = spark_bag(store.read_store(spark, name))[1]
     store.upsert_predictions(spark, name, rows)
     assert spark_bag(store.read_store(spark, name))[1] == once
+
+
+def test_cycles_are_logged_while_the_stream_runs_and_after_a_restart(spark, sf001, tmp_path):
+    m = jobs.saved_case_model(spark, sf001)
+    name = jobs.new_prediction_store(spark, sf001, str(tmp_path / "run"))
+    before = store.read_store(spark, name).count()
+    docs = read_table(spark, sf001, FORECAST_DOCS)
+    land, log = tmp_path / "land", str(tmp_path / "cycles")
+    land_in_chunks(docs, str(land), 4)
+
+    def start(pattern):
+        stream = fstream.forecast_stream(spark, f"{land}/{pattern}", max_files_per_trigger=1)
+        return fstream.start_prediction_stream(
+            stream, m, name, str(tmp_path / "q"), str(tmp_path / "ck"), {"processingTime": "1 second"}, wait=False, cycles_dir=log
+        )
+
+    for pattern, done in (("chunk-00[12]", 2), ("*", 4)):
+        query = start(pattern)
+        n_docs = sum(spark.read.parquet(str(p)).count() for p in sorted(land.iterdir())[done - 2 : done])
+        cycles.wait_for_documents(query, n_docs)
+        assert query.isActive and cycles.read_cycles(spark, log).count() == done
+        query.stop()
+    rows = cycles.read_cycles(spark, log).orderBy("cycle").collect()
+    assert [r.cycle for r in rows] == [1, 2, 3, 4]
+    assert rows[2].avg_seconds == pytest.approx(sum(r.seconds for r in rows[:3]) / 3)
+    assert sum(r.n_docs for r in rows) == docs.count()
+    assert sum(r.n_rejected for r in rows) == forecast.forecast_quarantine(docs).count()
+    assert sum(r.n_new for r in rows) == store.read_store(spark, name).count() - before
+
+
+def test_waiting_for_a_stopped_stream_is_an_error(spark, sf001, tmp_path):
+    stream = fstream.forecast_stream(spark, os.path.join(sf001, "forecast_docs.parquet") + "*")
+    query = fstream.start_feature_stream(stream, str(tmp_path / "f"), str(tmp_path / "q"), str(tmp_path / "ck"))
+    with pytest.raises(RuntimeError, match="was stopped"):
+        cycles.wait_for_documents(query, 10**9)
