@@ -36,10 +36,11 @@ from epiflow.sources.lines import (
     read_table,
     table_path,
 )
+from epiflow.sources.versions import current_folder, publish_folder
 from epiflow.streaming import cycles
 from epiflow.streaming import forecasts as fstream
 from epiflow.streaming import history as hstream
-from epiflow.workspace import dataset_dir, find_finished, inputs_key, write_finished
+from epiflow.workspace import dataset_dir, inputs_key
 
 # The year shown by the dashboard's year-dependent views.
 HISTORY_YEAR = 2015
@@ -233,7 +234,7 @@ def derived_dir(spark: SparkSession, base_dir: str, kind: str) -> str:
 def served_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The history for readers: computed once per state of the inputs, partitioned by year."""
     root = derived_dir(spark, base_dir, "history_by_year")
-    path = find_finished(spark, root) or write_finished(
+    path = current_folder(spark, root) or publish_folder(
         spark, root, lambda p: history_rows_of(spark, base_dir).repartition("year").write.partitionBy("year").parquet(p)
     )
     return spark.read.schema(catalog.HISTORY_SCHEMA).parquet(path).select(*catalog.HISTORY_SCHEMA.names)
@@ -250,27 +251,20 @@ def incremental_history_job(spark: SparkSession, base_dir: str, run_name: str |
     return hstream.read_published(spark, run)
 
 
-def history_dir(spark: SparkSession, base_dir: str) -> str:
-    return dataset_dir(spark, base_dir, "history")
-
-
-def publish_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the history as headerless CSV and (re)create ``dengue_history`` over it."""
-    path = history_dir(spark, base_dir)
-    catalog.write_csv_overwrite(history_rows_of(spark, base_dir), path)
-    return catalog.register_csv_table(spark, catalog.HISTORY_TABLE, path, catalog.HISTORY_SCHEMA)
+def publish_history(spark: SparkSession, base_dir: str) -> str:
+    """Write the history as headerless CSV, which replaces what was published before."""
+    root = derived_dir(spark, base_dir, "history")
+    return publish_folder(spark, root, lambda p: catalog.write_csv_overwrite(history_rows_of(spark, base_dir), p))
 
 
 def unified_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return publish_history(spark, base_dir)
+    """Publish the history and (re)create ``dengue_history`` over its files."""
+    return catalog.register_csv_table(spark, catalog.HISTORY_TABLE, publish_history(spark, base_dir), catalog.HISTORY_SCHEMA)
 
 
 def history_text_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The history files read through the all-text table definition."""
-    root = derived_dir(spark, base_dir, "history_text")
-    path = find_finished(spark, root) or write_finished(
-        spark, root, lambda p: catalog.write_csv_overwrite(served_history(spark, base_dir), p)
-    )
+    """The files of ``unified_history_job``, published first if need be, through the all-text table definition."""
+    path = current_folder(spark, derived_dir(spark, base_dir, "history")) or publish_history(spark, base_dir)
     return catalog.register_csv_table(spark, catalog.HISTORY_TABLE, path, catalog.HISTORY_SCHEMA, all_text=True)
 
 
@@ -305,24 +299,21 @@ def training_matrix_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return training.training_matrix(served_history(spark, base_dir))
 
 
-def training_file_dir(spark: SparkSession, base_dir: str) -> str:
-    return dataset_dir(spark, base_dir, "training_matrix")
+def publish_training_file(spark: SparkSession, base_dir: str) -> str:
+    """Write the matrix as headerless CSV, which replaces what was published before."""
+    root = derived_dir(spark, base_dir, "training_matrix")
+    return publish_folder(spark, root, lambda p: catalog.write_csv_overwrite(training_matrix_of(spark, base_dir), p))
 
 
 def training_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the matrix, write it as headerless CSV, and return its rows."""
-    path = training_file_dir(spark, base_dir)
-    catalog.write_csv_overwrite(training_matrix_of(spark, base_dir), path)
-    return spark.read.schema(training.MATRIX_SCHEMA).options(mode="FAILFAST", header=False).csv(path)
+    """Publish the training file, and return its rows."""
+    return catalog.read_strict_csv(spark, publish_training_file(spark, base_dir), training.MATRIX_SCHEMA)
 
 
 def strict_training_read_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Read the written training file with a strict schema; a bad value fails the job."""
-    root = derived_dir(spark, base_dir, "training_text")
-    path = find_finished(spark, root) or write_finished(
-        spark, root, lambda p: catalog.write_csv_overwrite(training_matrix_of(spark, base_dir), p)
-    )
-    return spark.read.schema(training.MATRIX_SCHEMA).options(mode="FAILFAST", header=False).csv(path)
+    """The rows of the file of ``training_matrix_job``, published first if need be; a bad value fails the job."""
+    path = current_folder(spark, derived_dir(spark, base_dir, "training_matrix")) or publish_training_file(spark, base_dir)
+    return catalog.read_strict_csv(spark, path, training.MATRIX_SCHEMA)
 
 
 def feature_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -341,16 +332,16 @@ def evaluate_and_refit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hold-out errors of the case model; the refitted model is saved beside earlier ones."""
     metrics = []
     matrix = training_matrix_of(spark, base_dir)
-    write_finished(spark, model_dir(spark, base_dir), lambda p: metrics.append(model.evaluate_and_refit(matrix, p, SPLIT_SEED)))
+    publish_folder(spark, model_dir(spark, base_dir), lambda p: metrics.append(model.evaluate_and_refit(matrix, p, SPLIT_SEED)))
     return metrics[0]
 
 
 def saved_case_model(spark: SparkSession, base_dir: str) -> PipelineModel:
     """The model saved by ``evaluate_and_refit_job``, trained first when absent."""
     root = model_dir(spark, base_dir)
-    if not find_finished(spark, root):
+    if not current_folder(spark, root):
         evaluate_and_refit_job(spark, base_dir)
-    return model.load_model(find_finished(spark, root))
+    return model.load_model(current_folder(spark, root))
 
 
 def fit_case_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -366,7 +357,7 @@ def yearly_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def tune_case_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Errors of all settings; the model of the best one is saved apart from the regular case model."""
     errors, best = model_studies.tune_case_model(training_matrix_of(spark, base_dir), SPLIT_SEED)
-    write_finished(spark, derived_dir(spark, base_dir, "tuned_case_model"), best.save)
+    publish_folder(spark, derived_dir(spark, base_dir, "tuned_case_model"), best.save)
     return errors
 
 

@@ -9,6 +9,7 @@ as a SQL table defined over those files.  The table is external (it has a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 HISTORY_TABLE = "dengue_history"
@@ -38,6 +39,21 @@ def write_csv_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(header=False, **CSV_OPTIONS).csv(path)
 
 
+def read_strict_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headerless CSV in which every value must be there and parse as its type.
+
+    Each row is checked in a filter over all columns. So a bad value fails every action, also one that
+    needs no column, like a count, or only others.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    rows = spark.read.schema(text).options(mode="FAILFAST", header=False, **CSV_OPTIONS).csv(path)
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields}
+    faults = [F.when(value.isNull(), F.concat(F.lit(f"{name}: "), F.coalesce(name, F.lit("nothing")))) for name, value in typed.items()]
+    fault = F.coalesce(*faults)
+    checked = rows.filter(F.when(fault.isNull(), True).otherwise(F.raise_error(F.concat(F.lit("bad value in column "), fault)).cast("boolean")))
+    return checked.select(*[value.alias(name) for name, value in typed.items()])
+
+
 def _ddl(schema: T.StructType, all_text: bool) -> str:
     cols = [f"`{f.name}` {'STRING' if all_text else f.dataType.simpleString().upper()}" for f in schema.fields]
     return ", ".join(cols)

@@ -9,15 +9,21 @@ assumed; a second one that publishes the same number fails.
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from epiflow.workspace import file_system, remove_own
+from epiflow.workspace import file_system, note_written, remove_own
 
 #: States that readers may still be reading when a newer one is published.
 KEPT_STATES = 10
 
 
+class PublishedBefore(RuntimeError):
+    """Another writer has published a state of the same number."""
+
+
 class Versions:
     """The states under ``root``, each one JSON object."""
 
@@ -57,9 +63,33 @@ class Versions:
         stream.write(bytearray(json.dumps(state).encode()))
         stream.close()
         if fs.exists(path) or not fs.rename(draft, path):
-            raise RuntimeError(f"state {state['number']} of {self.root} was published by another writer")
+            raise PublishedBefore(f"state {state['number']} of {self.root} was published by another writer")
         waiting = self._replaced.setdefault(self.root, [])
         waiting += [(state["number"], folder) for folder in replaced]
         while waiting and waiting[0][0] + KEPT_STATES <= state["number"]:
             remove_own(self._spark, waiting.pop(0)[1])
         return state
+
+
+def current_folder(spark: SparkSession, root: str) -> str | None:
+    """The folder published last under ``root``, if there is one."""
+    name = Versions(spark, f"{root}/versions").latest().get("folder")
+    return name and f"{root}/{name}"
+
+
+def publish_folder(spark: SparkSession, root: str, write: Callable[[str], object]) -> str:
+    """Let ``write`` fill a new folder under ``root``, and make it the current one.
+
+    A write that breaks off leaves a folder that nothing reads. Of several writers, the last to finish counts.
+    """
+    name = uuid.uuid4().hex
+    write(f"{root}/{name}")
+    note_written(f"{root}/{name}")
+    versions = Versions(spark, f"{root}/versions")
+    while True:
+        state = versions.latest()
+        try:
+            versions.publish({"number": state["number"], "folder": name}, [f"{root}/{state['folder']}"] if "folder" in state else [])
+            return f"{root}/{name}"
+        except PublishedBefore:
+            continue

@@ -14,7 +14,8 @@ from epiflow.operators.notifications import clean_notifications
 from epiflow.operators.weather import WEATHER_MEASURES, clean_weather_readings
 from epiflow.plans.panel import PANEL_COLUMNS, PANEL_KEYS, union_panels
 from epiflow.sources.catalog import HISTORY_SCHEMA
-from epiflow.workspace import find_finished, remove_own, write_finished
+from epiflow.sources.versions import current_folder, publish_folder
+from epiflow.workspace import remove_own
 
 LINE_SCHEMA = "file_name string, line_no long, line string"
 MEANS = ["avg_temp_K", "dew_pt_temp_K", "rel_hum_pct", "avg_temp_C"]
@@ -52,7 +53,7 @@ def panel_from_sums(sums: DataFrame) -> DataFrame:
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The newest complete history under ``folder``, partitioned by year."""
-    path = find_finished(spark, f"{folder}/published")
+    path = current_folder(spark, f"{folder}/published")
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_SCHEMA.names)
 
 
@@ -66,14 +67,17 @@ def start_history_stream(lines: DataFrame, curated: DataFrame, folder: str, trig
     versions: list[list[str]] = []
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        sums_path = find_finished(spark, f"{folder}/sums/{batch_id}")
+        sums_path = current_folder(spark, f"{folder}/sums/{batch_id}")
         if not sums_path:
             sums = weekly_sums(batch)
-            if earlier := find_finished(spark, f"{folder}/sums/{batch_id - 1}"):
+            if batch_id > 0:
+                earlier = current_folder(spark, f"{folder}/sums/{batch_id - 1}")
+                if not earlier:
+                    raise FileNotFoundError(f"{folder} no longer holds the sums of batch {batch_id - 1}; start anew in another folder")
                 sums = _merged(sums.unionByName(spark.read.schema(sums.schema).parquet(earlier)))
-            sums_path = write_finished(spark, f"{folder}/sums/{batch_id}", lambda p: sums.coalesce(1).write.parquet(p))
+            sums_path = publish_folder(spark, f"{folder}/sums/{batch_id}", lambda p: sums.coalesce(1).write.parquet(p))
         history = union_panels(curated, panel_from_sums(spark.read.parquet(sums_path)))
-        published = write_finished(
+        published = publish_folder(
             spark, f"{folder}/published", lambda p: history.repartition("year").write.partitionBy("year").parquet(p)
         )
         versions.append([sums_path, published])

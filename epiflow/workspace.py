@@ -12,8 +12,6 @@ import hashlib
 import os
 import re
 import tempfile
-import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,33 +69,6 @@ def inputs_key(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
-#: Marks an output that was written to its end.
-FINISHED = "_FINISHED"
-
-
-def find_finished(spark: SparkSession, root: str) -> str | None:
-    """The newest finished output under ``root``, if there is one."""
-    fs, p = file_system(spark, root)
-    if not fs.exists(p):
-        return None
-    marks = [fs.getFileStatus(m) for c in fs.listStatus(p) if fs.exists(m := spark._jvm.org.apache.hadoop.fs.Path(c.getPath(), FINISHED))]
-    newest = max(marks, key=lambda m: m.getModificationTime(), default=None)
-    return newest and str(newest.getPath().getParent().toString())
-
-
-def write_finished(spark: SparkSession, root: str, write: Callable[[str], object]) -> str:
-    """Let ``write`` fill a new folder under ``root``, and mark it as finished.
-
-    A write that breaks off leaves a folder without the mark, which nothing reads.
-    """
-    path = f"{root}/{uuid.uuid4().hex}"
-    write(path)
-    fs, mark = file_system(spark, f"{path}/{FINISHED}")
-    fs.create(mark).close()
-    note_written(path)
-    return path
-
-
 _written: set[str] = set()
 
 

@@ -1,6 +1,7 @@
 """Rules for odd input: numbers with exponents, header-only files, forecasts and labels."""
 
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from epiflow.functions.units import celsius_text
 from epiflow.operators import forecast, profiling
 from epiflow.plans import jobs
 from epiflow.sources.lines import CURATED_FEATURE_LINES, FORECAST_DOCS, read_table
+from epiflow.sources.versions import current_folder, publish_folder
 
 
 def lines(spark, *texts):
@@ -97,3 +99,30 @@ def test_history_is_served_by_year_and_rebuilt_for_changed_inputs(spark, sf001,
     labels.where("line_no < 0").write.mode("append").parquet(f"{tmp_path}/curated_label_lines.parquet")
     assert jobs.derived_dir(spark, str(tmp_path), "x") != before
     assert jobs.served_history(spark, str(tmp_path)).count() == rows
+
+
+@pytest.mark.parametrize("damage", [(5, "wet"), (5, ""), (11, "1.5"), (0, "")])
+def test_a_bad_value_fails_every_use_of_the_training_file(spark, sf001, tmp_path, damage):
+    base = str(tmp_path / "base")
+    os.makedirs(base)
+    for table in jobs.HISTORY_INPUTS:
+        os.symlink(os.path.join(sf001, f"{table}.parquet"), os.path.join(base, f"{table}.parquet"))
+    good = jobs.training_matrix_job(spark, base).count()
+    assert jobs.strict_training_read_job(spark, base).count() == good > 0
+    folder = current_folder(spark, jobs.derived_dir(spark, base, "training_matrix"))
+    part = next(p for p in pathlib.Path(folder.removeprefix("file:")).glob("part-*") if p.stat().st_size)
+    part.with_name(f".{part.name}.crc").unlink(missing_ok=True)
+    lines = part.read_text().splitlines()
+    values = lines[-1].split(",")
+    values[damage[0]] = damage[1]
+    part.write_text("\n".join([*lines[:-1], ",".join(values)]) + "\n")
+    read = jobs.strict_training_read_job(spark, base)
+    for use in (read.count, read.select("city_Iquitos").collect, read.select("num_cases").distinct().count):
+        with pytest.raises(Exception, match="bad value in column"):
+            use()
+
+
+def test_the_folder_published_last_counts(spark, tmp_path):
+    for i in range(3):
+        publish_folder(spark, str(tmp_path), lambda p: spark.range(i + 1).write.parquet(p))
+        assert spark.read.parquet(current_folder(spark, str(tmp_path))).count() == i + 1
