@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiflow.llm.components import connected_components
@@ -25,6 +25,8 @@ NEIGHBOURS, MOST_NEIGHBOURS = 10, 40
 #: Rows compared with each other at once, in the first lists and in a cluster.
 WINDOW, BLOCK = 256, 1024
 STARTS, MOST_ROUNDS = 3, 8
+#: Similarities of rounded vectors that lie this close to the threshold are computed again.
+DOUBT = 1e-6
 #: Vectors with links that the audit checks by brute force, those drawn at once, and the recall it asks for.
 AUDITED, MOST_AUDITED, LEAST_RECALL = 200, 4096, 0.99
 
@@ -159,8 +161,8 @@ def _clusters(points: DataFrame, dims: int, threshold: float, scratch: Scratch)
             if after - before < 0.002 * abs(after):
                 break
             before = after
-        near = lists.select(F.col("id").alias("a"), F.explode("near").alias("near")).where(F.col("near.sim") >= threshold - 1e-6)
-        fresh = scratch.save(near.select("a", F.col("near.id").alias("b")), f"links-{dims}-{search}")
+        near = lists.select(F.col("id").alias("a"), F.explode("near").alias("near")).select("a", F.col("near.id").alias("b"), "near.sim")
+        fresh = scratch.save(_surely_linked(near, points, threshold), f"links-{dims}-{search}")
         turn += 1
         if fresh.isEmpty():
             if _recall(points, clusters, threshold) >= LEAST_RECALL:
@@ -174,6 +176,23 @@ def _clusters(points: DataFrame, dims: int, threshold: float, scratch: Scratch)
             clusters = connected_components(links, Scratch(spark, "nn-links"))
 
 
+def _surely_linked(near: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a`` and ``b`` with a cosine of at least ``threshold`` in double precision.
+
+    ``sim`` comes from rounded vectors; only where it is too close to the threshold are the vectors fetched.
+    """
+
+    def dot(x: str, y: str) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda v, w: v.cast("double") * w.cast("double")), F.lit(0.0), lambda s, v: s + v)
+
+    unsure = F.abs(F.col("sim") - threshold) <= DOUBT
+    for end in "ab":
+        vectors = points.select(F.col("id").alias(end), F.col("vector").alias(f"of_{end}"))
+        pairs = (near.where(unsure) if end == "a" else pairs).join(vectors, end)
+    checked = pairs.where(dot("of_a", "of_b") / F.sqrt(dot("of_a", "of_a") * dot("of_b", "of_b")) >= threshold)
+    return near.where(~unsure & (F.col("sim") >= threshold)).select("a", "b").union(checked.select("a", "b"))
+
+
 def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
     """``id`` and how many others of its cluster are at least as similar as ``threshold``.
 

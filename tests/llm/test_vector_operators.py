@@ -79,3 +79,17 @@ def test_full_lists_do_not_hide_other_clusters(spark):
     assert all(found[i].n_links == 0 for i in range(120, 420))
     apart = spark.createDataFrame([(i, rows[i].tolist(), i // 60 * 60) for i in range(120)], "id long, vector array<float>, cluster long")
     assert [(r.a // 60, r.b // 60) for r in _links_between(apart, 0.95).collect()] == [(0, 1)]
+
+
+def test_pairs_next_to_the_threshold(spark):
+    def pair(cosine, axis):
+        vectors = np.zeros((2, 8))
+        vectors[:, axis] = 1, cosine
+        vectors[1, axis + 1] = np.sqrt(1 - cosine**2)
+        return vectors
+
+    rows = np.concatenate([pair(0.95 - 3e-7, 0), pair(0.95 + 3e-7, 2), pair(0.95 - 1e-3, 4), pair(0.95 + 1e-3, 6)]).astype(np.float32)
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    assert [bool(unit[i] @ unit[i + 1] >= 0.95) for i in (0, 2, 4, 6)] == [False, True, False, True]
+    found = {r.vec_id: (r.component_id, r.n_links) for r in near_duplicate_embeddings(table(spark, rows)).collect()}
+    assert found == {0: (0, 0), 1: (1, 0), 2: (2, 1), 3: (2, 1), 4: (4, 0), 5: (5, 0), 6: (6, 1), 7: (6, 1)}
