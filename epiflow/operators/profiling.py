@@ -26,7 +26,7 @@ from epiflow.functions.parsing import (
     parse_int,
 )
 from epiflow.operators.curated import COMPLETE_CASES_SQL, complete_cases
-from epiflow.operators.ordering import with_position
+from epiflow.operators.ordering import with_range_position
 from epiflow.sources.lines import data_lines, header_names, with_fields
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -246,7 +246,7 @@ def impute_mean(lines: DataFrame, min_present: int = 9) -> DataFrame:
 def case_timeline(feature_lines: DataFrame, label_lines: DataFrame) -> DataFrame:
     """Weekly cases over time per curated city, complete cases only, in order."""
     cc = complete_cases(feature_lines, label_lines)
-    ordered = with_position(cc, ["city"], ["week_start_date", "line_no"])
+    ordered = with_range_position(cc, ["city", "week_start_date", "line_no"])
     return ordered.select("pos", "city", "week_start_date", "total_cases")
 
 

@@ -10,15 +10,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiflow.sources.lines import data_lines
+from epiflow.workspace import computed_once
 
 MANIFEST_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("n_lines", T.LongType())])
 
 
+#: Lines of a file that one task writes.
+LINES_PER_PART = 1_000_000
+
+
 def paste_lines(left: DataFrame, right: DataFrame, file_name: str) -> DataFrame:
     """Line n of ``left`` + ',' + line n of ``right`` (headers removed).
 
@@ -34,32 +39,32 @@ def paste_lines(left: DataFrame, right: DataFrame, file_name: str) -> DataFrame:
     )
 
 
-def land_lines(lines: DataFrame, folder: str) -> None:
-    """Write the lines under ``folder``, one sub-folder per source file, in line order.
+def land_lines(lines: DataFrame, folder: str, block: int = LINES_PER_PART) -> int:
+    """Write the lines under ``folder``, one sub-folder per source file, in line order; returns their number.
 
-    Range partitioning on (file, line) followed by a sort within partitions
-    keeps each output part a contiguous, ordered run of lines.
+    Blocks of ``block`` lines of a file follow each other, and each goes to the task of its number. The
+    numbers follow from the last line of each file, so the texts are read once: they are neither sampled to
+    find ranges nor read back to count them.
     """
-    ordered = lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-    ordered.select("file_name", F.col("line").alias("value")).write.mode("overwrite").partitionBy("file_name").text(folder)
-
-
-def count_landed(spark: SparkSession, folder: str) -> int:
-    return spark.read.text(folder).count()
+    files = lines.groupBy("file_name").agg((F.floor(F.max("line_no") / block) + 1).cast("int").alias("_blocks"))
+    before = F.sum("_blocks").over(Window.orderBy("file_name")) - F.col("_blocks")
+    files = computed_once(files.select("file_name", "_blocks", before.cast("int").alias("_before")))
+    parts = files.agg(F.sum("_blocks")).first()[0] or 1
+    written = Observation()
+    dealt = lines.join(files, "file_name").observe(written, F.count(F.lit(1)).alias("n"))
+    dealt = dealt.repartitionById(parts, (F.col("_before") + F.floor(F.col("line_no") / block)).cast("int"))
+    ordered = dealt.sortWithinPartitions("file_name", "line_no").select("file_name", F.col("line").alias("value"))
+    ordered.write.mode("overwrite").partitionBy("file_name").text(folder)
+    return written.get["n"]
 
 
 def land_raw_zone(spark: SparkSession, datasets: dict[str, DataFrame], root: str) -> DataFrame:
     """Land each dataset's data lines under ``root/<dataset>``; return a manifest.
 
     ``datasets`` maps a dataset name to its landed lines (file_name, line_no,
-    line), header lines still included.  The manifest counts the lines read
-    back from each written folder.
+    line), header lines still included.  The manifest counts the lines as they were written.
     """
-    counts = []
-    for name, lines in datasets.items():
-        folder = os.path.join(root, name)
-        land_lines(data_lines(lines), folder)
-        counts.append((name, count_landed(spark, folder)))
+    counts = [(name, land_lines(data_lines(lines), os.path.join(root, name))) for name, lines in datasets.items()]
     return spark.createDataFrame(counts, MANIFEST_SCHEMA)
 
 

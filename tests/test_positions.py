@@ -3,10 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from epiflow.operators import store
-from epiflow.operators.ordering import with_position
+from epiflow.operators.ordering import with_position, with_range_position
+from epiflow.sources.landing import land_lines
 from epiflow.sources.versions import KEPT_STATES, Versions
 from epiflow.workspace import note_written
 
@@ -22,6 +24,25 @@ def test_positions_with_payload_over_many_partitions(spark, tmp_path):
     assert ordered == sorted(ordered)
 
 
+def test_positions_of_one_key_are_dealt_over_many_tasks(spark):
+    rows = spark.range(1_000_000, numPartitions=8).select(F.lit("one city").alias("city"), F.xxhash64("id").alias("x"))
+    found = with_range_position(rows, ["city", "x"])
+    assert found.agg(F.count("*"), F.countDistinct("pos"), F.min("pos"), F.max("pos")).first()[:] == (1_000_000, 1_000_000, 1, 1_000_000)
+    tasks = found.withColumn("later", F.lead("x").over(Window.partitionBy(F.expr("pos div 5000")).orderBy("pos")))
+    assert tasks.where("later < x").count() == 0
+    assert with_range_position(rows.limit(0), ["x"]).count() == 0
+
+
+def test_landed_files_keep_their_line_order(spark, tmp_path):
+    rows = spark.range(3000).select(F.concat(F.lit("f"), F.col("id") % 3, F.lit(".csv")).alias("file_name"), F.expr("id div 3 + 2").alias("line_no"))
+    rows = rows.withColumn("line", F.concat("file_name", F.lit(" "), "line_no")).repartition(7)
+    assert land_lines(rows, str(tmp_path / "raw"), block=100) == 3000
+    for i in range(3):
+        parts = sorted((tmp_path / "raw" / f"file_name=f{i}.csv").glob("part-*"))
+        assert len(parts) > 5
+        assert [line for p in parts for line in p.read_text().splitlines()] == [f"f{i}.csv {n}" for n in range(2, 1002)]
+
+
 def predictions(spark, n):
     day = F.date_add(F.lit(dt.date(2017, 7, 1)), (F.col("id") % 3).cast("int"))
     values = [F.lit(1.0).alias(c) for c in store.VALUE_COLUMNS[:-1]]
