@@ -24,6 +24,7 @@ from epiflow.functions.units import clamp_non_negative
 from epiflow.operators.forecast import DOC_SCHEMA, forecast_features, with_reason
 from epiflow.operators.store import scored_to_store_rows, upsert_predictions
 from epiflow.streaming.cycles import write_cycle
+from epiflow.workspace import make_folder
 
 
 def forecast_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -92,6 +93,8 @@ def start_prediction_stream(
     caller can watch and stop.  ``cycles_dir`` is where each cycle is logged, see ``epiflow.streaming.cycles``.
     """
     spark = docs.sparkSession
+    if cycles_dir:
+        make_folder(spark, cycles_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         started, seen = time.time(), Observation()

@@ -57,6 +57,12 @@ def file_system(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists, so that readers find it before anything is written there."""
+    fs, p = file_system(spark, path)
+    fs.mkdirs(p)
+
+
 def inputs_key(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the names, sizes and times of all files under ``paths``."""
     found = []

@@ -106,6 +106,7 @@ def test_cycles_are_logged_while_the_stream_runs_and_after_a_restart(spark, sf00
 
     for pattern, done in (("chunk-00[12]", 2), ("*", 4)):
         query = start(pattern)
+        assert cycles.read_cycles(spark, log).count() >= done - 2
         n_docs = sum(spark.read.parquet(str(p)).count() for p in sorted(land.iterdir())[done - 2 : done])
         cycles.wait_for_documents(query, n_docs)
         assert query.isActive and cycles.read_cycles(spark, log).count() == done
