@@ -2,8 +2,8 @@
 
 A neighbour of a neighbour is likely a neighbour. Starting from rough lists, every vector
 introduces the members of its neighbourhood to each other, round after round, and each keeps the
-closest it has met. Lists can fill up with near duplicates of one cluster, so the search is repeated
-for neighbours in other clusters until none is near enough. A brute-force audit measures recall;
+closest it has met. Lists can fill up with near duplicates of one cluster, so vectors with such a
+list search again for neighbours in other clusters, until no list is full of links. A brute-force audit measures recall;
 while it is too low, the search goes on with longer lists, and at last compares all vectors. Links
 are counted by comparing each cluster completely, block by block.
 """
@@ -11,6 +11,7 @@ are counted by comparing each cluster completely, block by block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,13 @@ from epiflow.llm.top_k import usable
 NEIGHBOURS, MOST_NEIGHBOURS = 10, 40
 #: Rows compared with each other at once, in the first lists and in a cluster.
 WINDOW, BLOCK = 256, 1024
-STARTS, MOST_ROUNDS = 3, 8
+STARTS, MOST_ROUNDS = 6, 8
 #: Similarities of rounded vectors that lie this close to the threshold are computed again.
 DOUBT = 1e-6
-#: Vectors with links that the audit checks by brute force, those drawn at once, and the recall it asks for.
-AUDITED, MOST_AUDITED, LEAST_RECALL = 200, 4096, 0.99
+#: Vectors with links that the audit checks by brute force, and the recall it asks for.
+AUDITED, LEAST_RECALL = 200, 0.99
+#: Vectors that the audit draws at once, and altogether where few have links, so that its cost grows only as fast as the table.
+DRAWN_AT_ONCE, MOST_DRAWN = 4096, 65_536
 
 _PAIRS = "id long, near struct<sim:float,id:long>"
 
@@ -72,7 +75,7 @@ def _first_lists(points: DataFrame, dims: int, k: int, seed: int) -> DataFrame:
         placed = points.select("id", "vector", "cluster").mapInArrow(code, "id long, vector array<float>, cluster long, place double")
         tasks = max(1, n // 8192)
         rounds.append(placed.repartitionByRange(tasks, "place").sortWithinPartitions("place", "id").mapInArrow(compare, _PAIRS))
-    return rounds[0].union(rounds[1]).union(rounds[2])
+    return reduce(DataFrame.union, rounds)
 
 
 def _closest(pairs: DataFrame, k: int) -> DataFrame:
@@ -86,19 +89,24 @@ def _introduce(lists: DataFrame, points: DataFrame, known: DataFrame, turn: int)
 
     ``known`` has links found earlier, as ``a`` and ``b``; they lead on like those of the lists.
     Members of a neighbourhood, in both directions, are compared in sets of up to ``WINDOW``, which
-    are mixed anew every turn.
+    are mixed anew every turn. The sets of a crowded neighbourhood are dealt to several tasks.
     """
     links = lists.select("id", F.explode("near.id").alias("other")).union(known.select("a", "b"))
     members = links.select(F.col("other").alias("hub"), "id").union(links.select(F.col("id").alias("hub"), "other")).distinct()
     least = F.coalesce("least", F.lit(-2.0).cast("float")).alias("least")
     rows = points.select("id", "vector", "cluster").join(lists.select("id", "least"), "id", "left")
-    rows = members.join(rows, "id").select("hub", "id", least, "vector", "cluster", F.xxhash64("id", F.lit(turn)).alias("place"))
+    crowds = members.groupBy("hub").agg(F.ceil(F.count("*") / (4 * WINDOW)).alias("parts")).where("parts > 1")
+    place = F.xxhash64("id", F.lit(turn))
+    members = members.join(crowds, "hub", "left").withColumn("place", place)
+    members = members.withColumn("part", F.pmod("place", F.coalesce("parts", F.lit(1))))
+    rows = members.join(rows, "id").select("hub", "id", least, "vector", "cluster", "part", "place")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hub, ids, least = (batch.column(c).to_numpy() for c in range(3))
             unit, cluster = _unit(batch.column(3)).astype(np.float32), batch.column(4).to_numpy()
-            edges = np.flatnonzero(np.diff(hub, prepend=hub[0] - 1, append=hub[-1] + 1)) if len(hub) else []
+            new = (np.diff(hub, prepend=0) != 0) | (np.diff(batch.column(5).to_numpy(), prepend=-1) != 0)
+            edges = np.append(np.flatnonzero(new), len(hub)) if len(hub) else []
             a, sims, b = [], [], []
             for lo, end in zip(edges, edges[1:]):
                 for at in range(lo, end, WINDOW):
@@ -112,7 +120,7 @@ def _introduce(lists: DataFrame, points: DataFrame, known: DataFrame, turn: int)
                 found = np.unique(np.rec.fromarrays([np.concatenate(a), np.concatenate(b), np.concatenate(sims)]))
                 yield _pairs(found.f0, found.f2, found.f1)
 
-    return rows.repartition("hub").sortWithinPartitions("hub", "place").mapInArrow(compare, _PAIRS)
+    return rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "place").mapInArrow(compare, _PAIRS)
 
 
 def _links_between(points: DataFrame, threshold: float) -> DataFrame:
@@ -145,10 +153,9 @@ def _clusters(points: DataFrame, dims: int, threshold: float, scratch: Scratch)
     """``node`` and ``component`` of all vectors that are linked, the smallest of each aside."""
     spark = points.sparkSession
     links, clusters = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "node long, component long")
-    k, turn, search = NEIGHBOURS, 0, 0
+    k, turn, search, asked = NEIGHBOURS, 0, 0, points
     while True:
-        named = points.select("id", "vector").join(clusters.withColumnRenamed("node", "id"), "id", "left")
-        named = scratch.save(named.select("id", "vector", F.coalesce("component", "id").alias("cluster")), f"named-{dims}-{search}")
+        named = _named(asked, clusters, scratch, f"named-{dims}-{search}")
         lists = scratch.save(_closest(_first_lists(named, dims, k, STARTS * search), k), f"lists-{dims}-{turn}")
         search += 1
         before = 0.0
@@ -164,16 +171,25 @@ def _clusters(points: DataFrame, dims: int, threshold: float, scratch: Scratch)
         near = lists.select(F.col("id").alias("a"), F.explode("near").alias("near")).select("a", F.col("near.id").alias("b"), "near.sim")
         fresh = scratch.save(_surely_linked(near, points, threshold), f"links-{dims}-{search}")
         turn += 1
-        if fresh.isEmpty():
-            if _recall(points, clusters, threshold) >= LEAST_RECALL:
-                return clusters
-            if k >= MOST_NEIGHBOURS:
-                links = links.union(_links_between(named, threshold))
-                return connected_components(links, Scratch(spark, "nn-links"))
-            k *= 2
-        else:
+        if not fresh.isEmpty():
             links = links.union(fresh)
             clusters = connected_components(links, Scratch(spark, "nn-links"))
+            full = lists.where(F.col("least") >= threshold - DOUBT)
+            if not full.isEmpty():
+                asked = points.join(full.select("id"), "id", "left_semi")
+                continue
+        if _recall(points, clusters, threshold) >= LEAST_RECALL:
+            return clusters
+        if k >= MOST_NEIGHBOURS:
+            links = links.union(_links_between(_named(points, clusters, scratch, f"named-{dims}-{search}"), threshold))
+            return connected_components(links, Scratch(spark, "nn-links"))
+        k, asked = 2 * k, points
+
+
+def _named(points: DataFrame, clusters: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """The points with the ``cluster`` that each belongs to so far."""
+    named = points.select("id", "vector").join(clusters.withColumnRenamed("node", "id"), "id", "left")
+    return scratch.save(named.select("id", "vector", F.coalesce("component", "id").alias("cluster")), name)
 
 
 def _surely_linked(near: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
@@ -225,16 +241,16 @@ def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
 def _recall(points: DataFrame, clusters: DataFrame, threshold: float) -> float:
     """The average share of a vector's links, found by brute force, that lie within clusters.
 
-    Vectors are drawn until ``AUDITED`` of them have links, or none is left; without any link
-    nothing can be missed.
+    Vectors are drawn until ``AUDITED`` of them have links, or ``MOST_DRAWN`` are compared with all
+    others; where those have no link at all, nothing was seen to be missed.
     """
     named = points.select("id", "vector").join(clusters.withColumnRenamed("node", "id"), "id", "left")
     named = named.select("id", "vector", F.coalesce("component", "id").alias("cluster"), (F.shiftrightunsigned(F.xxhash64("id"), 1) / 2.0**63).alias("draw"))
     n, drawn, share, linked, total = max(1, points.count()), 0.0, AUDITED, 0, 0.0
-    while drawn < 1 and linked < AUDITED:
+    while drawn < min(1, MOST_DRAWN / n) and linked < AUDITED:
         end = drawn + share / n
         asked = named.where((F.col("draw") >= drawn) & ((F.col("draw") < end) | F.lit(end >= 1))).collect()
-        drawn, share = end, min(2 * share, MOST_AUDITED)
+        drawn, share = end, min(4 * share, DRAWN_AT_ONCE)
         if not asked:
             continue
         ids, own = (np.array([r[c] for r in asked], np.int64) for c in ("id", "cluster"))
