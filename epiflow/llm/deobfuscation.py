@@ -1,8 +1,9 @@
 """Noisy-channel restoration of disguised words.
 
 A disguised word is read as a lattice: a digit or sign may stand for letters it resembles, a
-letter written three times or more for one or two of it, and single characters set apart for one
-word. Viterbi decoding picks the most likely path under a character trigram model of the corpus.
+letter written three times or more for one or two of it, and a gap between single characters set
+apart for nothing or for the end of a word. Viterbi decoding picks the most likely path under a
+character trigram model of the corpus.
 """
 
 from __future__ import annotations
@@ -65,34 +66,47 @@ def trigram_costs(counts: np.ndarray) -> np.ndarray:
     return np.log(counts.sum(2, keepdims=True) + _SMOOTH * _SIZE) - np.log(counts + _SMOOTH)
 
 
-def _readings(word: str) -> Iterator[tuple[str, ...]]:
-    for char, run in groupby(word):
+def readings(word: str, spaced: bool = False) -> Iterator[tuple[str, ...]]:
+    """What each part of a disguised word may stand for; in a ``spaced`` one, words may end anywhere."""
+    for place, (char, run) in enumerate(groupby(word)):
         n = len(list(run))
-        for letter in [LOOKALIKES.get(char, char)]:
-            if char in LOOKALIKES:
-                yield from [tuple(letter)] * n
-            elif char not in _CODE:
-                yield ("",)
-            else:
-                yield (char, 2 * char) if n > 2 else (n * char,)
-
-
-def decode(word: str, costs: np.ndarray) -> str:
-    """The most likely reading of a disguised lower-case word."""
-    paths = {(0, 0): (0.0, "")}
-    for options in _readings(word):
+        if spaced and place:
+            yield "", " "
+        if char in LOOKALIKES:
+            letters = tuple(LOOKALIKES[char])
+            yield from [letters] * n if n < 3 else [letters + tuple(2 * c for c in letters)]
+        elif char not in _CODE:
+            yield ("",)
+        elif n > 2:
+            yield char, 2 * char
+        else:
+            yield (2 * char, f"{char} {char}") if spaced and n == 2 else (n * char,)
+
+
+def decode(word: str, costs: np.ndarray, spaced: bool = False) -> str:
+    """The most likely reading of a disguised lower-case word of any length.
+
+    ``spaced`` says that the characters stood apart; the reading can then be several words.
+    """
+    paths: dict = {(0, 0): (0.0, None)}
+    for options in readings(word, spaced):
         best: dict = {}
-        for (a, b), (cost, text) in paths.items():
+        for start, (cost, path) in paths.items():
             for option in options:
-                state, total = (a, b), cost
+                state, total = start, cost
                 for letter in option:
-                    c = _CODE[letter]
+                    c = _CODE.get(letter, 0)
                     total += costs[state[0], state[1], c]
                     state = (state[1], c)
                 if state not in best or total < best[state][0]:
-                    best[state] = (total, text + option)
+                    best[state] = (total, (path, option))
         paths = best
-    return min((cost + costs[a, b, 0], text) for (a, b), (cost, text) in paths.items())[1]
+    _, last = min((cost + costs[state[0], state[1], 0], state) for state, (cost, _) in paths.items())
+    path, parts = paths[last][1], []
+    while path:
+        path, part = path
+        parts.append(part)
+    return "".join(reversed(parts))
 
 
 def disguised(word: str) -> bool:
@@ -111,7 +125,7 @@ class Restorer(dict):
 
     def __missing__(self, written: str) -> str:
         word = written.rstrip("!").strip(_EDGES)
-        if len(word) <= 40 and disguised(word):
+        if disguised(word):
             word = decode(word, self._costs)
         if len(self) > KEPT_WORDS:
             self.clear()
@@ -119,9 +133,12 @@ class Restorer(dict):
         return word
 
     def words(self, text: str) -> set[str]:
-        """The distinct restored words of a whole text."""
+        """The distinct restored words of a whole text; spaced characters count as one word, too."""
         text = text.lower()
         found = set(map(self.__getitem__, set(text.split())))
         for run in SPACED.findall(text):
-            found.add(self["".join(c for c in run if c not in " .*_-")])
+            word = "".join(c for c in run if c not in " .*_-")
+            found.add(self[word])
+            if any(c in _CODE for c in word):
+                found.update(decode(word, self._costs, spaced=True).split())
         return found
