@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from epiflow.llm import top_k
 from epiflow.llm.embedding_dedup import _links_between, _recall, near_duplicate_embeddings
 from epiflow.llm.top_k import quantised, top_inner_products
 
@@ -36,6 +37,19 @@ def test_top_inner_products_are_exact(spark, vectors):
     assert {tuple(r) for r in found} == expected
 
 
+def test_blocks_of_rows_meet_large_parts_of_queries(spark, vectors, monkeypatch):
+    rows = quantised(table(spark, vectors))
+    queries = rows.where("id % 7 = 0")
+    whole = {tuple(r) for r in top_inner_products(rows, queries, 5).collect()}
+    monkeypatch.setattr(top_k, "ROWS_PER_BLOCK", 100)
+    monkeypatch.setattr(top_k, "QUERIES_PER_PART", 50)
+    assert {tuple(r) for r in top_inner_products(rows, queries, 5).collect()} == whole
+    dealt = top_k._dealt(rows, queries)
+    n, asked = rows.count(), queries.count()
+    assert dealt.count() == n * -(-asked // 50) + asked * -(-n // 100)
+    assert dealt.where("size(vector) <> 16").count() == 0
+
+
 def test_fewer_rows_than_asked_for(spark, vectors):
     rows = quantised(table(spark, vectors[:3]))
     assert top_inner_products(rows, rows, 5).count() == 6
