@@ -39,13 +39,14 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
     The body must be valid JSON to the letter. It is parsed as the only element of a list, because text
     after a valid document would otherwise go unnoticed. Elements are typed one by one: whatever
-    an element is, it leaves the others intact, and what isn't a number in it becomes NULL.
+    an element is, it leaves the others intact, and what isn't a number in it becomes NULL. The list comes out
+    of a generator: as a plain expression, each of its many uses in later filters would parse the body again.
     """
     whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
     listed = F.try_variant_get("_j", "$[0].daily.data", "array<variant>")
     single = F.size(F.try_variant_get("_j", "$", "array<variant>")) == 1
     numbers = F.transform(listed, lambda d: F.struct(*[F.try_variant_get(d, f"$.{n}", "double").alias(n) for n in DAY_FIELDS]))
-    return docs.withColumn("_j", whole).withColumn("days", F.when(single, numbers)).drop("_j")
+    return docs.withColumn("_j", whole).select("*", F.explode(F.array(F.when(single, numbers))).alias("days")).drop("_j")
 
 
 def future_days(days: Column) -> Column:

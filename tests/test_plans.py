@@ -47,3 +47,9 @@ def test_city_dimension_is_broadcast(spark, sf001):
 @pytest.mark.parametrize("job", [jobs.notification_duplicates_job, jobs.station_weekly_coverage_job])
 def test_distinct_counts_do_not_copy_rows(spark, sf001, job):
     assert "Expand" not in job(spark, sf001)._jdf.queryExecution().toString()
+
+
+def test_each_forecast_document_is_parsed_once(spark, sf001):
+    for job in (jobs.forecast_rollup_job, jobs.forecast_quarantine_job):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1
