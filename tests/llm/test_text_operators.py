@@ -126,6 +126,15 @@ def test_lines_with_a_few_changed_words_are_found(spark):
     assert left.where("count = 1").count() >= 0.95 * pairs
 
 
+def test_a_line_is_found_with_one_word_less_whatever_its_length(spark):
+    rows = []
+    for i, n in enumerate([15, 16, 17, 31, 32, 33, 64, 128] * 5):
+        line = words(5000 + i, n).split(" ")
+        rows += [(2 * i, " ".join(line), i, "x"), (2 * i + 1, " ".join(line[: n // 2] + line[n // 2 + 1 :]), i, "x")]
+    left = drop_repeated_lines(docs_of(spark, rows)).where("text <> ''")
+    assert left.count() == left.select("own_key").distinct().count() == 40
+
+
 def test_unlike_lines_that_share_a_part_stay(spark):
     start = words(1, 12)
     docs = docs_of(spark, [(i, f"{start} {words(100 + i, 30)}", i, "x") for i in range(60)])
