@@ -135,6 +135,34 @@ def test_a_line_is_found_with_one_word_less_whatever_its_length(spark):
     assert left.count() == left.select("own_key").distinct().count() == 40
 
 
+def test_lines_are_found_with_three_words_more_or_less_anywhere(spark):
+    r = random.Random(8)
+    rows = []
+    for i in range(200):
+        line = words(5000 + i, r.randint(24, 60)).split(" ")
+        gone = set(r.sample(range(len(line)), 3))
+        rows += [(2 * i, " ".join(line), i, "x"), (2 * i + 1, " ".join(w for k, w in enumerate(line) if k not in gone), i, "x")]
+        assert edit_similarity(rows[-2][1], rows[-1][1]) >= 0.8
+    left = drop_repeated_lines(docs_of(spark, rows)).where("text <> ''")
+    assert left.count() == left.select("own_key").distinct().count() == 200
+
+
+def test_lines_that_meet_are_linked_just_as_their_edit_similarity_says():
+    r = random.Random(9)
+    reached = 0
+    for i in range(300):
+        a = words(i, r.randint(4, 30))
+        b = list(a)
+        for at in r.sample(range(len(b)), r.randint(1, len(b) // 4)):
+            b[at] = r.choice("klmno") if b[at] != " " else " "
+        b = "".join(b)
+        near = edit_similarity(a, b) >= 0.8
+        reached += near
+        assert bool(list(line_dedup.links_between([a, b], 0.8))) == near
+    assert 100 < reached < 300
+    assert edit_similarity("abcdefghij", "abcdefghxy", 0.8) == edit_similarity("abcdefghij", "abcdefgh", 0.8) == 0.8
+
+
 def test_unlike_lines_that_share_a_part_stay(spark):
     start = words(1, 12)
     docs = docs_of(spark, [(i, f"{start} {words(100 + i, 30)}", i, "x") for i in range(60)])
