@@ -163,6 +163,29 @@ def test_lines_that_meet_are_linked_just_as_their_edit_similarity_says():
     assert edit_similarity("abcdefghij", "abcdefghxy", 0.8) == edit_similarity("abcdefghij", "abcdefgh", 0.8) == 0.8
 
 
+def test_distances_of_many_pairs_are_those_of_single_pairs():
+    r = random.Random(10)
+    pairs = []
+    for i in range(300):
+        b = list(words(i, r.randint(1, 30)))
+        a = "".join(b)
+        for at in r.sample(range(len(b)), r.randint(0, len(b) // 3)):
+            b[at] = r.choice(["", " ", "k", "ä", "kl"])
+        pairs.append((a, "".join(b)))
+    allowed = np.array([line_dedup.most_edits(max(len(a), len(b)), 0.8) for a, b in pairs])
+    for (a, b), found, most in zip(pairs, line_dedup.edit_distances(pairs, allowed), allowed):
+        exact = round((1 - edit_similarity(a, b)) * max(len(a), len(b)))
+        assert found == exact or found > exact > most
+
+
+def test_lines_of_a_large_group_are_not_compared_one_by_one(monkeypatch):
+    shared, single, calls = words(1, 30), line_dedup.edit_similarity, []
+    monkeypatch.setattr(line_dedup, "edit_similarity", lambda *pair: calls.append(pair) or single(*pair))
+    lines = [f"{shared} {words(100 + i, 25)}" for i in range(60)] + [f"{shared} {words(100, 24)} end"]
+    assert [sorted(link) for link in line_dedup.links_between(lines, 0.8)] == [[0, 60]]
+    assert len(calls) < len(lines)
+
+
 def test_unlike_lines_that_share_a_part_stay(spark):
     start = words(1, 12)
     docs = docs_of(spark, [(i, f"{start} {words(100 + i, 30)}", i, "x") for i in range(60)])
