case_register: shuffle each notification line once

Symptom: case_register wrote 424 MB of shuffle for a 0.08 GB table (3.5 million lines), about five times its input.
Evidence: Every line went through two exchanges, first by id and text (195 MB), then with the full text again by id (229 MB).
Fix: Lines are dealt out by id once, and each task merges whole cases. One scan without a shuffle first finds ids on more than 0.1% of the lines; only their lines are still merged by text and then by id, so a very common id stays spread over many tasks.
Effect: at 1 GB of input CPU 704 -> 641 s, shuffle 4.43 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.52 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 638 -> 235 MB; at 6 GB of input CPU 3160 -> 2910 s, shuffle 26.86 -> 12.41 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 9.09 GB, longest task 43 -> 20 s, peak JVM execution memory of a task 738 -> 235 MB; with hot keys, at 1 GB of input CPU 699 -> 611 s, shuffle 4.43 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.52 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 638 -> 235 MB.

@@ -14,6 +14,25 @@ from epiflow.operators.notifications import GEOCODE, N_FIELDS, NOTIFICATION_ID,
 from epiflow.sources.lines import data_lines, with_fields
 
 AGE_YEARS, CLASSIFICATION = 6, 11
+#: An id on more than this share of the lines is too common for one task, so there are fewer than ``1 / COMMON`` of them.
+COMMON = 0.001
+
+
+def _common_ids(rows: DataFrame) -> list[str]:
+    """The non-empty ids that more than ``COMMON`` of the lines carry, counted in one pass without a shuffle."""
+    most = int(1 / COMMON)
+    counts = rows.where("id <> ''").agg(F.expr(f"approx_top_k(id, {most}, {10 * most})").alias("top"), F.count("*").alias("n")).first()
+    return [found["item"] for found in counts["top"] if found["count"] > COMMON * counts["n"]]
+
+
+def _merge(rows: DataFrame) -> DataFrame:
+    """One row per case: its last line, its first file, and how many lines and distinct texts it has."""
+    return rows.groupBy("id", "alone").agg(
+        F.max(F.struct("place", "line")).alias("last"),
+        F.min("place.file_name").alias("first_file"),
+        F.count("*").alias("n_lines"),
+        F.count_distinct("line").alias("n_versions"),
+    )
 
 
 def case_register(lines: DataFrame) -> DataFrame:
@@ -22,22 +41,16 @@ def case_register(lines: DataFrame) -> DataFrame:
     A line without an id is a case of its own. ``n_lines`` counts a case's lines, ``n_versions``
     the distinct texts among them, and ``first_file`` is where it first appeared.
 
-    Equal texts are merged first, then the texts of a case. Both steps combine within each task
-    before the shuffle, so an id with very many lines costs one row per task.
+    All lines of a case go to one task, so each text is shuffled once. Ids that are too common for that
+    are merged apart: their texts are spread over many tasks, and each task then sends one row per id.
     """
-    place = F.struct("file_name", "line_no")
     rows = with_fields(data_lines(lines), keep=("file_name", "line_no", "line")).where(F.size("fields") == N_FIELDS)
-    case_id = field("fields", NOTIFICATION_ID)
-    rows = rows.select("file_name", "line_no", "line", case_id.alias("id"), F.when(case_id == "", place).alias("alone"))
-    texts = rows.groupBy("id", "alone", "line").agg(
-        F.max(place).alias("place"), F.min("file_name").alias("first_file"), F.count("*").alias("n_lines")
-    )
-    cases = texts.groupBy("id", "alone").agg(
-        F.max(F.struct("place", "line")).alias("last"),
-        F.min("first_file").alias("first_file"),
-        F.sum("n_lines").alias("n_lines"),
-        F.count("*").alias("n_versions"),
-    )
+    rows = rows.select(F.struct("file_name", "line_no").alias("place"), "line", field("fields", NOTIFICATION_ID).alias("id"))
+    common = _common_ids(rows)
+    rows = rows.withColumn("alone", F.when(F.col("id") == "", F.col("place")))
+    cases = _merge(rows.where(~F.col("id").isin(common)).repartition("id", "alone"))
+    if common:
+        cases = cases.union(_merge(rows.where(F.col("id").isin(common))))
     cases = cases.select("last.place.*", "last.line", "first_file", "n_lines", "n_versions")
     return with_fields(cases, keep=("file_name", "line_no", "first_file", "n_lines", "n_versions")).select(
         "file_name",
