land_raw_zone: don't shuffle the lines to number their blocks

Symptom: land_raw_zone wrote 378 MB of shuffle for 0.09 GB of input, although the lines need to move only once to be written in order.
Evidence: The join with the list of source files (one row per file) ran as a sort-merge join. Spark took the checkpointed list to be as large as the lines it came from, and so shuffled all lines by file name (165 MB for the notifications) before dealing them out by block (166 MB).
Fix: The list is cached and filled before the join is planned, so Spark knows its real size. It broadcasts the list only below its own threshold; a longer list is joined as before. No broadcast is forced.
Effect: at 1 GB of input CPU 328 -> 292 s, shuffle 3.79 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1043 -> 846 s, shuffle 23.14 -> 11.59 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 5.84 GB, longest task 6 -> 14 s, peak JVM execution memory of a task 570 -> 638 MB; with hot keys, at 1 GB of input CPU 323 -> 296 s, shuffle 3.79 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiflow.sources.lines import data_lines
-from epiflow.workspace import computed_once
 
 MANIFEST_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("n_lines", T.LongType())])
 
@@ -44,17 +43,19 @@ def land_lines(lines: DataFrame, folder: str, block: int = LINES_PER_PART) -> in
 
     Blocks of ``block`` lines of a file follow each other, and each goes to the task of its number. The
     numbers follow from the last line of each file, so the texts are read once: they are neither sampled to
-    find ranges nor read back to count them.
+    find ranges nor read back to count them. They are also shuffled once: the list of files is cached before
+    the join is planned, so Spark knows its size and moves the lines only if that list is too large to send.
     """
     files = lines.groupBy("file_name").agg((F.floor(F.max("line_no") / block) + 1).cast("int").alias("_blocks"))
     before = F.sum("_blocks").over(Window.orderBy("file_name")) - F.col("_blocks")
-    files = computed_once(files.select("file_name", "_blocks", before.cast("int").alias("_before")))
+    files = files.select("file_name", "_blocks", before.cast("int").alias("_before")).cache()
     parts = files.agg(F.sum("_blocks")).first()[0] or 1
     written = Observation()
-    dealt = lines.join(files, "file_name").observe(written, F.count(F.lit(1)).alias("n"))
+    dealt = lines.join(files.drop("_blocks"), "file_name").observe(written, F.count(F.lit(1)).alias("n"))
     dealt = dealt.repartitionById(parts, (F.col("_before") + F.floor(F.col("line_no") / block)).cast("int"))
     ordered = dealt.sortWithinPartitions("file_name", "line_no").select("file_name", F.col("line").alias("value"))
     ordered.write.mode("overwrite").partitionBy("file_name").text(folder)
+    files.unpersist()
     return written.get["n"]
 
 

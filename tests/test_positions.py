@@ -3,12 +3,13 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from epiflow.operators import store
 from epiflow.operators.ordering import with_position, with_range_position
 from epiflow.sources.landing import land_lines
+from epiflow.sources.lines import NOTIFICATION_LINES, read_table
 from epiflow.sources.versions import KEPT_STATES, Versions
 from epiflow.workspace import note_written
 
@@ -43,6 +44,32 @@ def test_landed_files_keep_their_line_order(spark, tmp_path):
         assert [line for p in parts for line in p.read_text().splitlines()] == [f"f{i}.csv {n}" for n in range(2, 1002)]
 
 
+def test_landed_lines_are_shuffled_once(spark, sf01, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.text
+
+    def noted(writer, *args):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "text", noted)
+    lines = read_table(spark, sf01, NOTIFICATION_LINES)
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        assert land_lines(lines, str(tmp_path / "raw"), block=1000) == lines.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert "SortMergeJoin" not in plans[0] and "hashpartitioning(file_name" not in plans[0].split("InMemoryRelation")[0]
+
+
+def test_landing_odd_lines(spark, tmp_path):
+    rows = [("a.csv", 2, "x"), ("a.csv", 2, "x"), ("b.csv", 250, None), ("b.csv", 3, ""), (None, 4, "no file")]
+    frame = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    assert land_lines(frame, str(tmp_path / "raw"), block=100) == 4
+    found = {d.name: "".join(p.read_text() for p in sorted(d.glob("part-*"))) for d in (tmp_path / "raw").glob("file_name=*")}
+    assert found == {"file_name=a.csv": "x\nx\n", "file_name=b.csv": "\n\n"}
+
+
 def predictions(spark, n):
     day = F.date_add(F.lit(dt.date(2017, 7, 1)), (F.col("id") % 3).cast("int"))
     values = [F.lit(1.0).alias(c) for c in store.VALUE_COLUMNS[:-1]]
