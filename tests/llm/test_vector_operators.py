@@ -5,6 +5,7 @@ import pytest
 
 from epiflow.llm import top_k
 from epiflow.llm.embedding_dedup import _links_between, _recall, near_duplicate_embeddings
+from epiflow.llm.storage import Scratch
 from epiflow.llm.top_k import quantised, top_inner_products
 
 SCHEMA = "vec_id long, embedding array<float>, id string"
@@ -70,6 +71,19 @@ def test_embedding_clusters_against_all_pairs(spark, vectors):
     assert near_duplicate_embeddings(table(spark, vectors).limit(0)).count() == 0
 
 
+def test_searches_scan_only_saved_tables(spark, vectors, monkeypatch):
+    plans, save = [], Scratch.save
+
+    def noted(scratch, frame, name):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return save(scratch, frame, name)
+
+    monkeypatch.setattr(Scratch, "save", noted)
+    near_duplicate_embeddings(table(spark, vectors))
+    assert len(plans) > 5
+    assert not [p for p in plans[1:] if "LogicalRDD" in p]
+
+
 def test_audit_sees_rare_links_and_weighs_vectors_alike(spark):
     rng = np.random.default_rng(3)
     rows = rng.normal(size=(1000, 32))
