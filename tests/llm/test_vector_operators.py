@@ -71,6 +71,13 @@ def test_embedding_clusters_against_all_pairs(spark, vectors):
     assert near_duplicate_embeddings(table(spark, vectors).limit(0)).count() == 0
 
 
+def test_copies_with_signed_zeros_and_repeated_ids(spark):
+    rows = [(i, [0.0, 1.0, 2.0], "x") for i in range(5)] + [(5, [-0.0, 1.0, 2.0], "x"), (6, [3.0, -1.0, 0.0], "x"), (2, [0.0, 1.0, 2.0], "x")]
+    frame = near_duplicate_embeddings(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(tuple(r) for r in frame.collect()) == [(0, 6, 0, True), *[(i, 6, 0, False) for i in (1, 2, 2, 3, 4, 5)], (6, 0, 6, True)]
+    assert "Join [code" in frame._jdf.queryExecution().executedPlan().toString()
+
+
 def test_searches_scan_only_saved_tables(spark, vectors, monkeypatch):
     plans, save = [], Scratch.save
 
